@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.plans import analyses as A
+from fleetlens.plans import reports as R
 from fleetlens.sources import tables
 
 
@@ -85,3 +86,109 @@ def recent_range_by_make(spark: SparkSession, folder: str) -> DataFrame:
 
 def eligible_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return A.eligible_share_by_year(_supported(spark, folder).rows)
+
+
+def state_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return R.state_totals(make_counts_by_state_year(spark, folder))
+
+
+def leading_makes(spark: SparkSession, folder: str) -> DataFrame:
+    return R.leading_makes(make_counts_by_state_year(spark, folder))
+
+
+def top_counties(spark: SparkSession, folder: str) -> DataFrame:
+    return R.top_counties(county_counts(spark, folder))
+
+
+def priciest_make_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return R.priciest_make_trends(avg_price_by_year_make(spark, folder))
+
+
+def top_models_per_utility(spark: SparkSession, folder: str) -> DataFrame:
+    return R.top_models_per_utility(model_counts_by_utility(spark, folder))
+
+
+def top_models_per_type(spark: SparkSession, folder: str) -> DataFrame:
+    return R.top_models_per_type(model_counts_by_utility(spark, folder))
+
+
+def labelled_districts(spark: SparkSession, folder: str) -> DataFrame:
+    return R.labelled_districts(district_counts(spark, folder))
+
+
+def top_range_makes(spark: SparkSession, folder: str) -> DataFrame:
+    return R.top_range_makes(recent_range_by_make(spark, folder))
+
+
+def eligible_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return R.eligible_share_trend(eligible_share_by_year(spark, folder))
+
+
+def _registry_table(spark: SparkSession, folder: str):
+    from fleetlens.plans import quality as Q
+
+    return Q.Table(tables.registrations(spark, folder))
+
+
+def _rules(spark: SparkSession, folder: str, kinds=None):
+    from fleetlens.plans import quality as Q
+
+    return Q.load_rules(tables.quality_rules(spark, folder), kinds)
+
+
+def _rule_kind(kind: str):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        from fleetlens.plans import quality as Q
+
+        return Q.evaluate(_registry_table(spark, folder), _rules(spark, folder, (kind,)))
+
+    run.__name__ = f"dq_{kind}"
+    run.__doc__ = f"Results of the suite's {kind} rules on the registry extract."
+    return run
+
+
+dq_row_count = _rule_kind("row_count")
+dq_column_set = _rule_kind("column_set")
+dq_not_null = _rule_kind("not_null")
+dq_length = _rule_kind("length")
+dq_regex = _rule_kind("regex")
+dq_type = _rule_kind("type")
+dq_in_set = _rule_kind("in_set")
+dq_between = _rule_kind("between")
+dq_unique_share = _rule_kind("unique_share")
+
+
+def dq_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule of the suite in one pass; the result table is stored and read back."""
+    from fleetlens.plans import quality as Q
+    from fleetlens.session import new_work_dir
+    from fleetlens.sources.sinks import write_table
+
+    path = new_work_dir(spark, "dq_suite")
+    write_table(Q.evaluate(_registry_table(spark, folder), _rules(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def dq_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass and fail totals of the suite, stored next to the per-rule results."""
+    from fleetlens.plans import quality as Q
+    from fleetlens.session import new_work_dir
+    from fleetlens.sources.sinks import write_table
+
+    report = new_work_dir(spark, "dq_report")
+    write_table(Q.evaluate(_registry_table(spark, folder), _rules(spark, folder)), f"{report}/rules")
+    write_table(Q.summarize(spark.read.parquet(f"{report}/rules")), f"{report}/summary")
+    return spark.read.parquet(f"{report}/summary")
+
+
+def dq_failing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking a value rule go to a quarantine table, the others to a clean table."""
+    from fleetlens.plans import quality as Q
+    from fleetlens.session import new_work_dir
+    from fleetlens.sources.sinks import write_table
+
+    out = new_work_dir(spark, "dq_quarantine")
+    bad, good = Q.split_failing(_registry_table(spark, folder), _rules(spark, folder))
+    write_table(bad, f"{out}/quarantine")
+    write_table(good, f"{out}/clean")
+    return spark.read.parquet(f"{out}/quarantine")
