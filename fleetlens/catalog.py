@@ -192,3 +192,78 @@ def dq_failing_rows(spark: SparkSession, folder: str) -> DataFrame:
     write_table(bad, f"{out}/quarantine")
     write_table(good, f"{out}/clean")
     return spark.read.parquet(f"{out}/quarantine")
+
+
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed registration rows of the raw CSV delivery, bound by each file's header."""
+    from fleetlens.sources import csv_delivery
+
+    return csv_delivery.typed_records(tables.registration_files(spark, folder))
+
+
+def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery lines with a wrong field count, stored as a quarantine table and read back."""
+    from fleetlens.session import new_work_dir
+    from fleetlens.sources import csv_delivery
+    from fleetlens.sources.sinks import write_table
+
+    path = new_work_dir(spark, "ingest_quarantine")
+    write_table(csv_delivery.quarantine(tables.registration_files(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def analytics_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The analytics job over the raw CSV delivery: status per written output."""
+    from fleetlens.plans import jobs
+    from fleetlens.session import new_work_dir
+    from fleetlens.sources import csv_delivery
+
+    raw = csv_delivery.typed_records(tables.registration_files(spark, folder))
+    return jobs.run_analytics(raw, new_work_dir(spark, "analytics"))
+
+
+def validation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The validation job over the raw CSV delivery: per-rule results, report stored."""
+    from fleetlens.plans import jobs
+    from fleetlens.session import new_work_dir
+
+    return jobs.run_validation(
+        tables.registration_files(spark, folder),
+        tables.quality_rules(spark, folder),
+        new_work_dir(spark, "validation"),
+    )
+
+
+def report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The reporting job over the analysis results stored for the registry extract."""
+    from fleetlens.plans import jobs
+    from fleetlens.session import new_work_dir
+
+    results = new_work_dir(spark, "analytics")
+    jobs.run_analytics(tables.registrations(spark, folder), results)
+    return jobs.run_reports(spark, results, new_work_dir(spark, "reports"))
+
+
+def partitioned_make_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-make totals of the top three states, stored with one folder per state, read back."""
+    from fleetlens.plans import jobs
+    from fleetlens.session import new_work_dir
+
+    return jobs.write_make_totals_by_state(
+        _supported(spark, folder).rows, new_work_dir(spark, "make_totals_by_state")
+    )
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlens.plans import jobs
+
+    return jobs.table_profile(tables.registrations(spark, folder))
+
+
+def incremental_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every delivery file exactly once into a fresh store; per-file counts."""
+    from fleetlens.plans import jobs
+    from fleetlens.session import new_work_dir
+
+    ingest = jobs.FileIngest(spark, new_work_dir(spark, "registry_store"))
+    return ingest.run(tables.registration_files(spark, folder))

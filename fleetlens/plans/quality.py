@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schema
+from fleetlens.functions.parsing import parse_integer
 
 KINDS = ("row_count", "column_set", "not_null", "length", "regex", "type", "in_set", "between", "unique_share")
 VALUE_KINDS = ("not_null", "length", "regex", "in_set", "between")
@@ -30,9 +31,6 @@ TYPE_NAMES = {"str": T.StringType(), "int64": T.LongType()}
 # A rule suite is configuration: it is collected to the driver to build the plan, with a bound.
 MAX_RULES = 10_000
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-
-
 @dataclass(frozen=True)
 class Rule:
     rule_id: str
@@ -75,13 +73,6 @@ def load_rules(rules_df: DataFrame, kinds: tuple[str, ...] | None = None) -> lis
     return sorted((Rule.from_row(r) for r in rows), key=lambda r: r.rule_id)
 
 
-def parse_integer(text: Column, dtype: T.DataType) -> Column:
-    """Strict integer parse of text: surrounding spaces removed, then an optional minus and
-    digits only; anything else, or an overflow, gives null."""
-    t = F.trim(text)
-    return F.when(t.rlike(INTEGER_TEXT), t.try_cast(dtype))
-
-
 @dataclass
 class Table:
     """The checked table and how its columns are to be read.
