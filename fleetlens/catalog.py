@@ -267,3 +267,44 @@ def incremental_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     ingest = jobs.FileIngest(spark, new_work_dir(spark, "registry_store"))
     return ingest.run(tables.registration_files(spark, folder))
+
+
+def _activity(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.registration_activity(spark, folder)
+
+
+def activity_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlens.plans import activity as V
+
+    return V.dedup(_activity(spark, folder))
+
+
+def _activity_query(fn_name: str):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        from fleetlens.plans import activity as V
+
+        return getattr(V, fn_name)(_activity(spark, folder))
+
+    run.__name__ = fn_name
+    run.__doc__ = f"``{fn_name}`` over the transaction stream of the folder."
+    return run
+
+
+rolling_7day_registrations = _activity_query("rolling_7day_registrations")
+new_registrations_by_month = _activity_query("new_registrations_by_month")
+cumulative_adoption_by_county = _activity_query("cumulative_adoption_by_county")
+make_growth_yoy = _activity_query("make_growth_yoy")
+ownership_transfers_per_vehicle = _activity_query("ownership_transfers_per_vehicle")
+vehicle_activity_sessions = _activity_query("vehicle_activity_sessions")
+registration_lapses = _activity_query("registration_lapses")
+late_arrival_report = _activity_query("late_arrival_report")
+vehicle_latest_activity = _activity_query("vehicle_latest_activity")
+used_price_by_make_year = _activity_query("used_price_by_make_year")
+approx_sale_price_quantiles = _activity_query("approx_sale_price_quantiles")
+approx_distinct_vehicles_by_county = _activity_query("approx_distinct_vehicles_by_county")
+
+
+def orphan_activity(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlens.plans import activity as V
+
+    return V.orphan_activity(_activity(spark, folder), tables.registrations(spark, folder))
