@@ -308,3 +308,102 @@ def orphan_activity(spark: SparkSession, folder: str) -> DataFrame:
     from fleetlens.plans import activity as V
 
     return V.orphan_activity(_activity(spark, folder), tables.registrations(spark, folder))
+
+
+def _upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlens.plans import registry as G
+
+    return G.registration_upsert(tables.registrations(spark, folder), tables.registration_updates(spark, folder))
+
+
+def registration_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The current registry after the change feed, stored as a table and read back."""
+    from fleetlens.session import new_work_dir
+    from fleetlens.sources.sinks import write_table
+
+    path = new_work_dir(spark, "registry_current")
+    write_table(_upsert(spark, folder), path)
+    return spark.read.parquet(path)
+
+
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlens.plans import registry as G
+
+    return G.snapshot_diff(tables.registrations(spark, folder), _upsert(spark, folder))
+
+
+def registration_changes_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlens.plans import registry as G
+
+    return G.registration_changes_by_month(tables.registration_updates(spark, folder))
+
+
+def current_county_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlens.plans import registry as G
+
+    return G.current_county_counts(_upsert(spark, folder))
+
+
+def duplicate_vehicle_ids(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlens.plans import registry as G
+
+    return G.duplicate_vehicle_ids(tables.registrations(spark, folder))
+
+
+def _vehicle_query(fn_name: str, supported: bool = False):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        from fleetlens.plans import breakdowns as B
+
+        base = _supported(spark, folder).rows if supported else _vehicles(spark, folder)
+        return getattr(B, fn_name)(base)
+
+    run.__name__ = fn_name
+    run.__doc__ = f"``{fn_name}`` over the {'supported ' if supported else ''}vehicles of the folder."
+    return run
+
+
+county_state_counts = _vehicle_query("county_state_counts")
+eligible_share_by_county = _vehicle_query("eligible_share_by_county")
+rollup_counts_state_county_type = _vehicle_query("rollup_counts_state_county_type")
+ev_type_pivot_by_year = _vehicle_query("ev_type_pivot_by_year", supported=True)
+make_share_by_year = _vehicle_query("make_share_by_year", supported=True)
+top_makes_per_county = _vehicle_query("top_makes_per_county")
+range_percentiles_by_year_type = _vehicle_query("range_percentiles_by_year_type")
+msrp_known_share_by_make = _vehicle_query("msrp_known_share_by_make")
+utility_vehicle_counts = _vehicle_query("utility_vehicle_counts")
+
+
+def _registry_query(module: str, fn_name: str):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        import importlib
+
+        mod = importlib.import_module(f"fleetlens.plans.{module}")
+        return getattr(mod, fn_name)(tables.registrations(spark, folder))
+
+    run.__name__ = fn_name
+    run.__doc__ = f"``{fn_name}`` over the registry extract of the folder."
+    return run
+
+
+make_name_variants = _registry_query("integrity", "make_name_variants")
+vin_prefix_conflicts = _registry_query("integrity", "vin_prefix_conflicts")
+eligibility_consistency = _registry_query("integrity", "eligibility_consistency")
+vehicle_coordinates = _registry_query("geo", "vehicle_coordinates")
+county_centroids = _registry_query("geo", "county_centroids")
+
+
+def location_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten geographic clusters of vehicle positions by iterated nearest-centre assignment."""
+    from fleetlens.plans import geo
+    from fleetlens.session import shared_dir
+
+    shared_dir(spark)
+    return geo.location_clusters(tables.registrations(spark, folder))
+
+
+def approx_top_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Models holding at least 1% of the registered vehicles, found in one pass."""
+    from fleetlens.operators.sketches import heavy_hitters
+
+    out = heavy_hitters(tables.registrations(spark, folder), "model", support=0.01, tolerance=0.005)
+    return out.withColumnRenamed("n_approx", "n_vehicles_approx")

@@ -1,0 +1,64 @@
+"""Frequent items in one pass with a mergeable Misra-Gries summary.
+
+Each task summarises its rows into at most ``capacity`` (item, count) pairs, counting each
+Arrow batch exactly and folding it into the running summary; when the summary overflows, the
+(capacity + 1)-th largest count is subtracted from all counts and non-positive ones dropped.
+An item's summarised count undercounts its true count by at most n_task / (capacity + 1).
+The per-task summaries (``capacity`` rows each) are then summed by item in a small shuffle, so
+the total undercount stays below N / (capacity + 1) and no task ever holds more than
+``capacity`` items, however skewed the data.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _fold(summary: pd.Series, batch: pd.Series, capacity: int) -> pd.Series:
+    merged = summary.add(batch, fill_value=0)
+    if len(merged) > capacity:
+        cut = merged.nlargest(capacity + 1).iloc[-1]
+        merged = merged - cut
+        merged = merged[merged > 0]
+    return merged
+
+
+def _summarise(capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for pdf in batches:
+            items = pdf["item"].dropna()
+            if len(items):
+                summary = _fold(summary, items.value_counts(), capacity)
+        yield pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
+
+    return run
+
+
+def frequent_items(df: DataFrame, column: str, capacity: int) -> DataFrame:
+    """``item, count``: a superset of the items holding more than N / (capacity + 1) of the
+    non-null values, with counts at most N / (capacity + 1) below the truth (never above)."""
+    items = df.select(F.col(column).cast("string").alias("item"))
+    partial = items.mapInPandas(_summarise(capacity), "item string, count long")
+    return partial.groupBy("item").agg(F.sum("count").alias("count"))
+
+
+def heavy_hitters(df: DataFrame, column: str, support: float, tolerance: float) -> DataFrame:
+    """Items with at least ``support`` of the non-null values, and none with less than
+    ``support - tolerance``; approximate counts within ``tolerance / 2 x N``.
+
+    With capacity = ceil(2 / tolerance) the undercount stays below tolerance / 2 x N, so an
+    item is reported when its summarised count reaches (support - tolerance / 2) x N."""
+    capacity = math.ceil(2 / tolerance) + 1
+    n = df.where(F.col(column).isNotNull()).agg(F.count(F.lit(1))).first()[0]
+    threshold = (support - tolerance / 2) * n
+    return (
+        frequent_items(df, column, capacity)
+        .where(F.col("count") >= F.lit(threshold))
+        .select(F.col("item").alias(column), F.col("count").cast("double").alias("n_approx"))
+    )
