@@ -407,3 +407,19 @@ def approx_top_models(spark: SparkSession, folder: str) -> DataFrame:
 
     out = heavy_hitters(tables.registrations(spark, folder), "model", support=0.01, tolerance=0.005)
     return out.withColumnRenamed("n_approx", "n_vehicles_approx")
+
+
+def range_imputation_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated range of vehicles whose range was never researched."""
+    from fleetlens.plans import models
+    from fleetlens.session import shared_dir
+
+    shared_dir(spark)
+    return models.range_imputation(tables.registrations(spark, folder))
+
+
+def resale_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated price of title transactions without a reported price."""
+    from fleetlens.plans import models
+
+    return models.resale_price_estimates(_activity(spark, folder))
