@@ -21,21 +21,36 @@ def _bucket(ts: str, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * MICROS_PER_SECOND)).cast("long")
 
 
-def with_previous(
-    df: DataFrame, key: str, ts: str, out: str = "previous_time", bucket_seconds: int = DEFAULT_BUCKET_SECONDS
-) -> DataFrame:
-    """``df`` with ``out``: the ``ts`` of the row before each row in the key's time order
-    (null for the key's first row). Rows with equal times follow each other in any order,
-    which leaves the value itself the same."""
+def _windowed(df: DataFrame, key: str, ts: str, bucket_seconds: int) -> DataFrame:
+    """Rows with their bucket, the previous time inside the bucket and whether they are the
+    bucket's last row. Everything later derives from this one (key, bucket) shuffle."""
+    b = "_bucket"
+    w = Window.partitionBy(key, b).orderBy(ts)
+    return (
+        df.withColumn(b, _bucket(ts, bucket_seconds))
+        .withColumn("_prev_in", F.lag(ts).over(w))
+        .withColumn("_is_last", F.lead(ts).over(w).isNull())
+    )
+
+
+def _carry_previous(inside: DataFrame, key: str, ts: str, out: str) -> DataFrame:
     b = "_bucket"
-    rows = df.withColumn(b, _bucket(ts, bucket_seconds))
-    inside = rows.withColumn("_prev_in", F.lag(ts).over(Window.partitionBy(key, b).orderBy(ts)))
-    last = rows.groupBy(key, b).agg(F.max(ts).alias("_last"))
+    last = inside.where(F.col("_is_last")).select(key, b, F.col(ts).alias("_last"))
     carried = last.select(
         key, b, F.lag("_last").over(Window.partitionBy(key).orderBy(b)).alias("_prev_bucket")
     )
     joined = inside.join(carried, [key, b], "inner")
-    return joined.withColumn(out, F.coalesce("_prev_in", "_prev_bucket")).drop("_prev_in", "_prev_bucket")
+    return joined.withColumn(out, F.coalesce("_prev_in", "_prev_bucket")).drop("_prev_in", "_prev_bucket", "_is_last")
+
+
+def with_previous(
+    df: DataFrame, key: str, ts: str, out: str = "previous_time", bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """``df`` with ``out``: the ``ts`` of the row before each row in the key's time order
+    (null for the key's first row). Rows with equal times follow each other in any order,
+    which leaves the value itself the same. The bucket summary (one row per key and bucket:
+    its last time) comes from the windowed rows themselves, so the input is shuffled once."""
+    return _carry_previous(_windowed(df, key, ts, bucket_seconds), key, ts, out).drop("_bucket")
 
 
 def sessions(
@@ -45,7 +60,7 @@ def sessions(
     ``gap_seconds`` after the one before. One row per session: ``key, session_start,
     session_end, n_activities``."""
     b = "_bucket"
-    prev = with_previous(df.select(key, ts), key, ts, "_prev", bucket_seconds)
+    prev = _carry_previous(_windowed(df.select(key, ts), key, ts, bucket_seconds), key, ts, "_prev")
     gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev"))
     starts = prev.withColumn(
         "_start", F.when(F.col("_prev").isNull() | (gap > F.lit(gap_seconds * MICROS_PER_SECOND)), F.col(ts))
