@@ -395,9 +395,7 @@ county_centroids = _registry_query("geo", "county_centroids")
 def location_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Ten geographic clusters of vehicle positions by iterated nearest-centre assignment."""
     from fleetlens.plans import geo
-    from fleetlens.session import shared_dir
 
-    shared_dir(spark)
     return geo.location_clusters(tables.registrations(spark, folder))
 
 
@@ -412,9 +410,7 @@ def approx_top_models(spark: SparkSession, folder: str) -> DataFrame:
 def range_imputation_model(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated range of vehicles whose range was never researched."""
     from fleetlens.plans import models
-    from fleetlens.session import shared_dir
 
-    shared_dir(spark)
     return models.range_imputation(tables.registrations(spark, folder))
 
 

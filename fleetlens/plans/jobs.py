@@ -98,13 +98,15 @@ def run_analytics(
     min_rows: int = A.MIN_ROWS,
     raise_on_failure: bool = False,
     fail_outputs: tuple[str, ...] = (),
+    preview_rows: int = 0,
 ) -> DataFrame:
     """Write the canonical vehicle table and every analysis result below ``out_dir``.
 
     The canonical table is written first and read back, so that the analyses start from
     columnar storage instead of re-deriving it; each result is then one action, sorted once
     as it is written. ``fail_outputs`` names outputs to fail on purpose (for drills of the
-    failure path). Returns one status row per output."""
+    failure path). ``preview_rows`` > 0 prints that many rows of each stored result, read back
+    from storage so the preview costs no recomputation. Returns one status row per output."""
     spark = raw.sparkSession
     outcomes: list[Outcome] = []
     vehicles_path = f"{out_dir}/canonical_vehicles"
@@ -114,7 +116,11 @@ def run_analytics(
             raise RuntimeError(f"output {name} failed on request")
         path = f"{out_dir}/{name}"
         write_table(A.sorted_result(name, df), path)
-        return spark.read.parquet(path).count()
+        stored = spark.read.parquet(path)
+        if preview_rows > 0:
+            print(f"--- {name}")
+            stored.show(preview_rows, truncate=False)
+        return stored.count()
 
     _attempt("canonical_vehicles", lambda: write("canonical_vehicles", A.canonical_vehicles(raw)), outcomes)
     if outcomes[-1].status != "ok":

@@ -45,11 +45,16 @@ class BackoffMeans:
     overall: float | None = None
 
     def fit(self, train: DataFrame) -> "BackoffMeans":
+        from fleetlens.session import shared_dir
+
+        shared_dir(train.sparkSession)
         y = F.col(self.target).cast("double")
         self.overall = train.agg(F.avg(y)).first()[0]
         self.tables = []
         for i, keys in enumerate(self.levels):
             t = train.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"_n{i}"), F.avg(y).alias(f"_m{i}"))
+            # Stored in the shared checkpoint folder: predictions re-read the fitted tables
+            # instead of re-aggregating the training rows after a lost executor.
             self.tables.append(t.checkpoint())
         return self
 

@@ -153,3 +153,26 @@ def test_table_profile(spark, sf01):
     for r in prof:
         n = con.execute(f"SELECT count({r.column_name}) FROM '{sf01}/registrations.parquet'").fetchone()[0]
         assert r.non_null == n
+
+
+def test_csv_files_read_as_delivery_lines(spark, sf01):
+    from fleetlens.sources.csv_files import delivery_lines
+
+    rows = duckdb.sql(f"SELECT file_name, line_no, line FROM '{sf01}/registration_files.parquet'").fetchall()
+    folder = tempfile.mkdtemp(prefix="delivery-")
+    by_file = {}
+    for f, n, line in rows:
+        by_file.setdefault(f, {})[n] = line
+    for f, lines in by_file.items():
+        with open(os.path.join(folder, f), "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(lines[i] for i in sorted(lines)) + "\n")
+    got = delivery_lines(spark, folder)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(rows)
+    typed = csv_delivery.typed_records(got)
+    assert typed.count() == catalog.csv_ingest(spark, sf01).count()
+
+
+def test_analytics_preview_prints_rows(spark, sf001, capsys):
+    raw = spark.read.parquet(os.path.join(sf001, "registrations.parquet"))
+    jobs.run_analytics(raw, tempfile.mkdtemp(prefix="analytics-preview-"), preview_rows=3)
+    assert "--- county_counts" in capsys.readouterr().out
