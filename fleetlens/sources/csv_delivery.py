@@ -6,8 +6,8 @@ enclosing quotes are removed and doubled quotes undone; an empty field is null.
 bound to columns by the names in its own file's header, and a record whose field count differs
 from its header's goes to the quarantine instead.
 
-All parsing is built-in Spark expressions (a regex split plus array lookups), so it runs inside
-generated code on the executors. Binding a record to its header is a join on ``file_name``:
+All parsing is built-in Spark expressions (a linear regex tokenizer plus array lookups), so it
+runs inside generated code on the executors. Binding a record to its header is a join on ``file_name``:
 when the number of files is small enough (checked) the headers are broadcast, otherwise both
 sides are shuffled on the file name and adaptive execution splits an oversized file.
 """
@@ -23,9 +23,11 @@ from pyspark.sql import types as T
 from fleetlens import schema
 from fleetlens.functions.parsing import parse_integer
 
-# A comma followed by an even number of double quotes up to the end of the line lies outside
-# quotes. Possessive quantifiers keep the look-ahead linear on malformed lines.
-FIELD_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+# One field after its leading comma: runs of plain characters and quoted segments, where a
+# quote left open runs to the end of the line. Matched left to right on the line with a comma
+# put in front, every match consumes its comma, so the scan is linear and never matches empty
+# text; possessive quantifiers rule out backtracking.
+FIELD = r',((?:[^,"]++|"[^"]*+"|"[^"]*+$)*+)'
 
 # Header tables up to this many files are broadcast to the records.
 MAX_BROADCAST_FILES = 200_000
@@ -37,8 +39,9 @@ def strip_line_end(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The raw fields of a CSV line, quotes still in place; trailing empty fields kept."""
-    return F.split(line, FIELD_SPLIT, -1)
+    """The raw fields of a CSV line, quotes still in place; empty fields kept. Commas inside
+    double quotes do not split."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

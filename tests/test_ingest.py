@@ -58,12 +58,16 @@ def _lines(spark, folder):
     return spark.read.parquet(os.path.join(folder, "registration_files.parquet"))
 
 
-def test_csv_ingest_matches_reference(spark, sf01):
-    rows = duckdb.sql(f"SELECT file_name, line_no, line FROM '{sf01}/registration_files.parquet'").fetchall()
+@pytest.mark.parametrize("sub", ["sf0.01", "odd"])
+def test_csv_ingest_matches_reference(spark, sub):
+    from conftest import data_root
+
+    folder = os.path.join(data_root(), sub)
+    rows = duckdb.sql(f"SELECT file_name, line_no, line FROM '{folder}/registration_files.parquet'").fetchall()
     good, bad = reference_parse(rows)
-    got = sorted((tuple(r) for r in catalog.csv_ingest(spark, sf01).collect()), key=lambda r: (r[0], r[1]))
+    got = sorted((tuple(r) for r in catalog.csv_ingest(spark, folder).collect()), key=lambda r: (r[0], r[1]))
     assert got == good
-    q = sorted(tuple(r) for r in catalog.ingest_quarantine(spark, sf01).collect())
+    q = sorted(tuple(r) for r in catalog.ingest_quarantine(spark, folder).collect())
     assert q == bad
 
 
@@ -176,3 +180,12 @@ def test_analytics_preview_prints_rows(spark, sf001, capsys):
     raw = spark.read.parquet(os.path.join(sf001, "registrations.parquet"))
     jobs.run_analytics(raw, tempfile.mkdtemp(prefix="analytics-preview-"), preview_rows=3)
     assert "--- county_counts" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("line", ['a,b', 'a,b,', ',', 'a,"b,c', '"A, B",x', '"Model ""X""",y', 'a,,b', 'a,"b,', '"",""'])
+def test_field_split_matches_csv_module(spark, line):
+    got = spark.range(1).select(csv_delivery.split_fields(F.lit(line)).alias("f")).first().f
+    assert len(got) == len(next(csv.reader([line])))
+    unq = spark.range(1).select(F.transform(csv_delivery.split_fields(F.lit(line)), csv_delivery.unquote).alias("f")).first().f
+    if line.count('"') % 2 == 0:
+        assert unq == next(csv.reader([line]))
