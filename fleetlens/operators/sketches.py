@@ -31,18 +31,24 @@ def _fold(summary: pd.Series, batch: pd.Series, capacity: int) -> pd.Series:
 def _summarise(capacity: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        seen = 0
         for pdf in batches:
             items = pdf["item"].dropna()
+            seen += len(items)
             if len(items):
                 summary = _fold(summary, items.value_counts(), capacity)
-        yield pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
+        # The task's count of non-null values travels as the row with a null item.
+        out = pd.DataFrame({"item": list(summary.index.astype(object)) + [None],
+                            "count": list(summary.values.astype("int64")) + [seen]})
+        yield out
 
     return run
 
 
 def frequent_items(df: DataFrame, column: str, capacity: int) -> DataFrame:
     """``item, count``: a superset of the items holding more than N / (capacity + 1) of the
-    non-null values, with counts at most N / (capacity + 1) below the truth (never above)."""
+    non-null values, with counts at most N / (capacity + 1) below the truth (never above).
+    The row with a null item carries N itself."""
     items = df.select(F.col(column).cast("string").alias("item"))
     partial = items.mapInPandas(_summarise(capacity), "item string, count long")
     return partial.groupBy("item").agg(F.sum("count").alias("count"))
@@ -54,11 +60,17 @@ def heavy_hitters(df: DataFrame, column: str, support: float, tolerance: float)
 
     With capacity = ceil(2 / tolerance) the undercount stays below tolerance / 2 x N, so an
     item is reported when its summarised count reaches (support - tolerance / 2) x N."""
+    from fleetlens.session import shared_dir
+
+    shared_dir(df.sparkSession)
     capacity = math.ceil(2 / tolerance) + 1
-    n = df.where(F.col(column).isNotNull()).agg(F.count(F.lit(1))).first()[0]
+    # One pass over the data; the summary (at most capacity rows per task, summed) is stored
+    # in the shared checkpoint folder and the threshold applied to it.
+    summary = frequent_items(df, column, capacity).checkpoint()
+    n = summary.where(F.col("item").isNull()).select("count").first()
+    n = n[0] if n else 0
     threshold = (support - tolerance / 2) * n
     return (
-        frequent_items(df, column, capacity)
-        .where(F.col("count") >= F.lit(threshold))
+        summary.where(F.col("item").isNotNull() & (F.col("count") >= F.lit(threshold)))
         .select(F.col("item").alias(column), F.col("count").cast("double").alias("n_approx"))
     )

@@ -241,7 +241,7 @@ class FileIngest:
     Finished files are never read again.
     """
 
-    def __init__(self, spark: SparkSession, store_dir: str, files_per_batch: int = 64):
+    def __init__(self, spark: SparkSession, store_dir: str, files_per_batch: int = 10_000):
         self.spark = spark
         self.store_dir = store_dir.rstrip("/")
         self.files_per_batch = files_per_batch
@@ -277,22 +277,44 @@ class FileIngest:
         all finished files. ``stop_after`` stops the run after that many batches (a drill of
         an interrupted run).
 
-        The pending files are written once as a table and hash-split into batches of about
-        ``files_per_batch`` files, so no file list passes through the driver."""
+        The pending files are written once as a table and cut into batches of about
+        ``files_per_batch`` files by contiguous ranges of file names. Each batch reads the
+        lines through a literal range predicate on ``file_name``, which Parquet row-group
+        statistics can use to skip the other files, and no file list passes through the
+        driver: only the range boundaries, taken from a bounded sample, do."""
         run_id = uuid.uuid4().hex
         pending_path = f"{self.store_dir}/pending/run_id={run_id}"
         write_table(self.pending(lines), pending_path)
         pending = self.spark.read.parquet(pending_path)
         n_files = pending.count()
-        n_batches = max(1, -(-n_files // self.files_per_batch)) if n_files else 0
-        bucketed = pending.withColumn("_batch", F.pmod(F.xxhash64("file_name"), F.lit(n_batches)))
-        for b in range(n_batches):
+        if n_files == 0:
+            return self.manifest().select("file_name", "records", "rejected")
+        bounds = self._range_bounds(pending, n_files)
+        for b, (lo, hi) in enumerate(zip([None] + bounds, bounds + [None])):
             if stop_after is not None and b >= stop_after:
                 raise IngestStopped(f"stopped after {stop_after} batches")
-            files = bucketed.where(F.col("_batch") == b).select("file_name")
-            self._ingest_batch(lines, files)
+            cond = F.lit(True)
+            if lo is not None:
+                cond = cond & (F.col("file_name") >= F.lit(lo))
+            if hi is not None:
+                cond = cond & (F.col("file_name") < F.lit(hi))
+            files = pending.where(cond).select("file_name")
+            self._ingest_batch(lines.where(cond), files)
         return self.manifest().select("file_name", "records", "rejected")
 
+    def _range_bounds(self, pending: DataFrame, n_files: int, max_sample: int = 100_000) -> list[str]:
+        """Sorted, distinct file names that split the pending files into batches."""
+        n_batches = -(-n_files // self.files_per_batch)
+        if n_batches <= 1:
+            return []
+        fraction = min(1.0, max_sample / n_files)
+        sample = sorted(r[0] for r in pending.sample(fraction=fraction, seed=17).limit(max_sample).collect())
+        if not sample:
+            return []
+        step = len(sample) / n_batches
+        picks = {sample[int(i * step)] for i in range(1, n_batches) if int(i * step) < len(sample)}
+        return sorted(picks)
+
     def _ingest_batch(self, lines: DataFrame, files: DataFrame, commit: bool = True) -> str:
         batch_id = uuid.uuid4().hex
         batch = lines.join(files, "file_name", "left_semi")

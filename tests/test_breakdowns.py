@@ -96,7 +96,8 @@ def test_heavy_hitters_bounds(spark):
     for m, v in got.items():
         assert abs(v - exact[m]) <= 0.005 * n
     summary = frequent_items(df, "model", 10).collect()
-    assert all(r["count"] <= exact[r.item] for r in summary)
+    assert all(r["count"] <= exact[r.item] for r in summary if r.item is not None)
+    assert [r["count"] for r in summary if r.item is None] == [n]
 
 
 def test_approx_top_models(spark, sf01):
