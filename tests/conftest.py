@@ -2,28 +2,12 @@
 
 from __future__ import annotations
 
-import math
 import os
 
-import duckdb
 import pytest
 
 from fleetlens.session import build_session
-
-PROJECT_TABLES = [
-    "registrations",
-    "registration_files",
-    "registration_activity",
-    "registration_updates",
-    "quality_rules",
-]
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from tests.helpers import data_root
 
 
 @pytest.fixture(scope="session")
@@ -46,47 +30,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the project tables of ``folder`` as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in PROJECT_TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.10g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-
-
-def sql_rows(folder: str, sql: str) -> list[tuple]:
-    con = duck(folder)
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
-
-
-def assert_same(df, folder: str, sql: str):
-    got = rows_of(df)
-    want = sql_rows(folder, sql)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

@@ -12,7 +12,7 @@ from fleetlens import catalog
 from fleetlens.operators.sequences import sessions, with_previous
 from fleetlens.plans import activity as V
 
-from conftest import assert_same, duck
+from tests.helpers import assert_same, duck
 
 CASES = [
     ("activity_dedup", V.ACTIVITY_DEDUP_SQL),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens import catalog
 from fleetlens.plans import analyses as A
 
-from conftest import assert_same, sql_rows
+from tests.helpers import assert_same, sql_rows
 
 CASES = [
     ("canonical_vehicles", A.CANONICAL_VEHICLES_SQL),

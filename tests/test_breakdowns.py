@@ -14,7 +14,7 @@ from fleetlens.plans import breakdowns as B
 from fleetlens.plans import geo
 from fleetlens.plans import integrity as I
 
-from conftest import assert_same, duck
+from tests.helpers import assert_same, duck
 
 CASES = [
     ("county_state_counts", B.COUNTY_STATE_COUNTS_SQL),

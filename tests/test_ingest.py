@@ -60,7 +60,7 @@ def _lines(spark, folder):
 
 @pytest.mark.parametrize("sub", ["sf0.01", "odd"])
 def test_csv_ingest_matches_reference(spark, sub):
-    from conftest import data_root
+    from tests.helpers import data_root
 
     folder = os.path.join(data_root(), sub)
     rows = duckdb.sql(f"SELECT file_name, line_no, line FROM '{folder}/registration_files.parquet'").fetchall()

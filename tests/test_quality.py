@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens import catalog
 from fleetlens.plans import quality as Q
 
-from conftest import assert_same, rows_of, sql_rows
+from tests.helpers import assert_same, rows_of, sql_rows
 
 KINDS = ["row_count", "column_set", "not_null", "length", "regex", "type", "in_set", "between", "unique_share"]
 

@@ -11,7 +11,7 @@ from fleetlens import catalog, schema
 from fleetlens.plans import registry as G
 from fleetlens.sources import tables
 
-from conftest import assert_same
+from tests.helpers import assert_same
 
 CASES = [
     ("registration_upsert", G.REGISTRATION_UPSERT_SQL),

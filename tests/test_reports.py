@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens import catalog
 from fleetlens.plans import reports as R
 
-from conftest import assert_same
+from tests.helpers import assert_same
 
 CASES = [
     ("state_totals", R.STATE_TOTALS_SQL),
