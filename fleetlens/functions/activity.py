@@ -6,16 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetlens import schema
+from fleetlens.functions.parsing import strip_whitespace
 
 
 def canonical_type(c: Column) -> Column:
     """The canonical spelling of a transaction type, matched after trimming white space and
     ignoring case; an unknown type keeps its trimmed text."""
-    key = F.lower(F.trim(c))
+    key = F.lower(strip_whitespace(c))
     out = None
     for name in schema.TRANSACTION_TYPES:
         out = (F.when if out is None else out.when)(key == F.lit(name.lower()), F.lit(name))
-    return out.otherwise(F.trim(c))
+    return out.otherwise(strip_whitespace(c))
 
 
 MICROS_PER_DAY = 86_400_000_000

@@ -38,8 +38,3 @@ def is_eligible(label: Column) -> Column:
 def flag(cond: Column) -> Column:
     """1 when ``cond`` holds, 0 when it is false or null."""
     return F.when(cond, 1).otherwise(0)
-
-
-def normal_make(make: Column) -> Column:
-    """A make with surrounding white space removed, upper-cased."""
-    return F.upper(F.trim(make))

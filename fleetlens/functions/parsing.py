@@ -14,3 +14,12 @@ def parse_integer(text: Column, dtype: T.DataType) -> Column:
     digits only; anything else ('2021.0', 'n/a', '98012-1234'), or an overflow, gives null."""
     t = F.trim(text)
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast(dtype))
+
+
+# ASCII white space: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\v"
+
+
+def strip_whitespace(text: Column) -> Column:
+    """Text without surrounding white space."""
+    return F.btrim(text, F.lit(WHITESPACE))

@@ -18,7 +18,6 @@ from fleetlens.functions.activity import MICROS_PER_DAY, canonical_type, utc_dat
 from fleetlens.operators.sequences import sessions, with_previous
 
 DAY_SECONDS = 86_400
-LATE_AFTER_SECONDS = 7 * DAY_SECONDS
 
 
 def dedup(activity: DataFrame) -> DataFrame:

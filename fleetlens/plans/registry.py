@@ -118,7 +118,6 @@ def current_county_counts(current: DataFrame) -> DataFrame:
 # DuckDB statements of the same results over the source tables.
 
 _COLS = ", ".join(schema.REGISTRY_COLUMNS)
-_AFTER = ", ".join(schema.AFTER_IMAGE_COLUMNS)
 
 _LATEST = f"""
 SELECT * FROM (

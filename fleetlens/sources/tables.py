@@ -50,8 +50,3 @@ def read_optional(spark: SparkSession, path: str, schema=None) -> DataFrame | No
             log.warning("skipping missing table %s", path)
             return None
         raise
-
-
-def profile(df: DataFrame) -> tuple[list[tuple[str, str]], int]:
-    """Column names with their types, and the row count (one scan)."""
-    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields], df.count()
