@@ -64,8 +64,8 @@ COUNTS_SCHEMA = "activity_date date, transaction_type string, n_activities bigin
 
 
 def classified(stream: DataFrame, allowance_days: int = 7, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Received activities with their UTC date, canonical type and whether they arrived after
-    the end of their date plus ``allowance_days``."""
+    """Received activities with their UTC date, canonical type, arrival time and whether they
+    arrived after the end of their date plus ``allowance_days``."""
     date = utc_date(F.col("transaction_time"))
     deadline_us = (F.unix_date(date).cast("long") + F.lit(allowance_days + 1)) * F.lit(MICROS_PER_DAY)
     return (
@@ -74,11 +74,16 @@ def classified(stream: DataFrame, allowance_days: int = 7, delay: str = DEFAULT_
         .select(
             date.alias("activity_date"),
             canonical_type(F.col("transaction_type")).alias("transaction_type"),
+            "received_at",
             (F.unix_micros("received_at") >= deadline_us).alias("late"),
         )
     )
 
 
+def _deadline(allowance_days: int):
+    return F.date_add("activity_date", allowance_days + 1).cast("timestamp")
+
+
 def start_daily_counts(
     stream: DataFrame,
     out_dir: str,
@@ -87,18 +92,37 @@ def start_daily_counts(
     delay: str = DEFAULT_DELAY,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain per (date, type) the on-time and late counts.
-
-    The running counts live in the state store (one small row per date and type) and every
-    micro-batch writes the rows it changed to ``updates/batch_id=<id>``, replacing that folder
-    if the batch is retried. The progress table ``progress/`` records, per batch, the latest
-    arrival seen, which tells which days' allowance has passed (``closed_daily_counts``)."""
+    """Maintain per (date, type) the on-time and late counts, and emit each day once its
+    lateness allowance has passed.
+
+    The running counts live in the state store (one small row per date and type). Every
+    micro-batch writes the rows it changed to ``updates/batch_id=<id>``, its latest arrival to
+    ``progress/batch_id=<id>``, and the days whose allowance ended between the previous and
+    the current latest arrival, with their counts at that moment, to ``emitted/batch_id=<id>``.
+    Each folder is replaced if the batch is retried, so a replay after a restart writes the
+    same rows again instead of adding to them."""
     counts = classified(stream, allowance_days, delay).groupBy("activity_date", "transaction_type").agg(
-        F.count_if(~F.col("late")).alias("n_activities"), F.count_if(F.col("late")).alias("n_late")
+        F.count_if(~F.col("late")).alias("n_activities"),
+        F.count_if(F.col("late")).alias("n_late"),
+        F.max("received_at").alias("last_arrival"),
     )
+    spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, f"{out_dir}/updates/batch_id={batch_id}")
+        write_table(batch.drop("last_arrival"), f"{out_dir}/updates/batch_id={batch_id}")
+        progress = read_optional(spark, f"{out_dir}/progress", PROGRESS_SCHEMA)
+        before = None
+        if progress is not None:
+            before = progress.where(F.col("batch_id") < batch_id).agg(F.max("latest_arrival")).first()[0]
+        newest = batch.agg(F.max("last_arrival")).first()[0]
+        latest = max([t for t in (before, newest) if t is not None], default=None)
+        marker = spark.createDataFrame([(latest,)], "latest_arrival timestamp")
+        write_table(marker.coalesce(1), f"{out_dir}/progress/batch_id={batch_id}")
+        if latest is not None:
+            closed = _deadline(allowance_days) <= F.lit(latest)
+            if before is not None:
+                closed = closed & (_deadline(allowance_days) > F.lit(before))
+            write_table(daily_counts(spark, out_dir).where(closed), f"{out_dir}/emitted/batch_id={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -109,6 +133,9 @@ def start_daily_counts(
     return writer.start()
 
 
+PROGRESS_SCHEMA = "latest_arrival timestamp, batch_id bigint"
+
+
 def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest counts of every (date, type): its row from the last batch that changed it."""
     updates = read_optional(spark, f"{out_dir}/updates", COUNTS_SCHEMA)
@@ -120,7 +147,15 @@ def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def emitted_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Days as they were emitted when their allowance passed: on-time counts are final then;
+    late arrivals keep counting in ``daily_counts``."""
+    df = read_optional(spark, f"{out_dir}/emitted", COUNTS_SCHEMA)
+    if df is None:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return df
+
+
 def closed_daily_counts(counts: DataFrame, latest_arrival, allowance_days: int = 7) -> DataFrame:
     """The days whose lateness allowance has passed by ``latest_arrival`` (a timestamp)."""
-    deadline = F.date_add("activity_date", allowance_days + 1)
-    return counts.where(deadline.cast("timestamp") <= F.lit(latest_arrival).cast("timestamp"))
+    return counts.where(_deadline(allowance_days) <= F.lit(latest_arrival).cast("timestamp"))

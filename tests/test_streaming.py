@@ -61,6 +61,9 @@ def test_daily_counts_count_late_apart(spark):
     ]
     closed = S.closed_daily_counts(S.daily_counts(spark, out), datetime(2021, 3, 5))
     assert closed.count() == 0
+    # The day closed during the second batch and was emitted once, on-time count final.
+    emitted = S.emitted_daily_counts(spark, out).collect()
+    assert [(r.activity_date.isoformat(), r.n_activities) for r in emitted] == [("2021-03-01", 3)]
 
 
 def test_registry_merge_rejects_stale_changes(spark):
@@ -70,7 +73,7 @@ def test_registry_merge_rejects_stale_changes(spark):
     base = spark.createDataFrame(
         [tuple("Old" if c == "county" else (1 if c == "dol_vehicle_id" else None) for c in cols)], schema.REGISTRY_SCHEMA
     )
-    registry = SR.StoredRegistry(spark, os.path.join(work, "store"))
+    registry = SR.StoredRegistry(spark, os.path.join(work, "store"), compact_every=2)
     registry.initialise(base)
     t1, t2 = datetime(2024, 1, 1), datetime(2024, 3, 1)
     pad = [None] * 14
@@ -86,5 +89,6 @@ def test_registry_merge_rejects_stale_changes(spark):
     SR.start_merge(SR.read_stream(spark, source + "/*"), registry, cp).awaitTermination()
     got = {r.dol_vehicle_id: r.county for r in registry.read().collect()}
     assert got == {1: "New"}
+    assert registry.state()[1] == 1  # the second batch was folded into a snapshot
     batch = G.registration_upsert(base, spark.read.parquet(source + "/*"))
     assert {r.dol_vehicle_id: r.county for r in batch.collect()} == got
