@@ -19,7 +19,7 @@ from fleetlens.sources import csv_delivery
 INT_TEXT = re.compile(r"^-?[0-9]+$")
 
 
-def reference_parse(lines):
+def brute_force_parse(lines):
     """Brute-force parse of (file_name, line_no, line) rows with the csv module."""
     by_file = {}
     for f, n, line in lines:
@@ -59,12 +59,12 @@ def _lines(spark, folder):
 
 
 @pytest.mark.parametrize("sub", ["sf0.01", "odd"])
-def test_csv_ingest_matches_reference(spark, sub):
+def test_csv_ingest_matches_csv_module(spark, sub):
     from tests.helpers import data_root
 
     folder = os.path.join(data_root(), sub)
     rows = duckdb.sql(f"SELECT file_name, line_no, line FROM '{folder}/registration_files.parquet'").fetchall()
-    good, bad = reference_parse(rows)
+    good, bad = brute_force_parse(rows)
     got = sorted((tuple(r) for r in catalog.csv_ingest(spark, folder).collect()), key=lambda r: (r[0], r[1]))
     assert got == good
     q = sorted(tuple(r) for r in catalog.ingest_quarantine(spark, folder).collect())
@@ -92,7 +92,7 @@ def test_odd_lines(spark):
     assert r.census_tract == 53033000100 and r.vin == "VIN1234567"
     q = csv_delivery.quarantine(df).collect()
     assert [(x.line_no, x.expected_fields, x.found_fields) for x in q] == [(4, 17, 3)]
-    assert reference_parse(lines)[0][0][2:] == tuple(r)[2:]
+    assert brute_force_parse(lines)[0][0][2:] == tuple(r)[2:]
 
 
 def test_incremental_ingest_exactly_once(spark, sf01):
