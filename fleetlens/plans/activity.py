@@ -214,7 +214,16 @@ SELECT *, {_CANONICAL_TYPE_SQL} AS txn_type,
 FROM (SELECT DISTINCT ON (activity_id) * FROM registration_activity)
 """
 
-ACTIVITY_DEDUP_SQL = "SELECT DISTINCT ON (activity_id) * FROM registration_activity"
+def _utc(col: str) -> str:
+    """A stored UTC timestamp as a plain (zone-less) timestamp."""
+    return f"timezone('UTC', {col})"
+
+
+_ACTIVITY_OUT = ", ".join(
+    f"{_utc(c)} AS {c}" if c in ("transaction_time", "received_at") else c for c in schema.ACTIVITY_COLUMNS
+)
+
+ACTIVITY_DEDUP_SQL = f"SELECT {_ACTIVITY_OUT} FROM (SELECT DISTINCT ON (activity_id) * FROM registration_activity)"
 
 ROLLING_7DAY_REGISTRATIONS_SQL = f"""
 WITH a AS ({_ACTIVITIES}),
@@ -253,7 +262,7 @@ FROM y LEFT JOIN y p ON y.make IS NOT DISTINCT FROM p.make AND p.year = y.year -
 OWNERSHIP_TRANSFERS_PER_VEHICLE_SQL = f"""
 WITH a AS ({_ACTIVITIES})
 SELECT dol_vehicle_id, CAST(count(*) AS BIGINT) AS n_transfers,
-       min(transaction_time) AS first_transfer, max(transaction_time) AS last_transfer
+       {_utc("min(transaction_time)")} AS first_transfer, {_utc("max(transaction_time)")} AS last_transfer
 FROM a WHERE txn_type = 'Transfer of Title' GROUP BY dol_vehicle_id
 """
 
@@ -267,7 +276,7 @@ s AS (SELECT *, sum(CASE WHEN prev IS NULL
                  OVER (PARTITION BY dol_vehicle_id ORDER BY transaction_time
                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
       FROM p)
-SELECT dol_vehicle_id, min(transaction_time) AS session_start, max(transaction_time) AS session_end,
+SELECT dol_vehicle_id, {_utc("min(transaction_time)")} AS session_start, {_utc("max(transaction_time)")} AS session_end,
        CAST(count(*) AS BIGINT) AS n_activities
 FROM s GROUP BY dol_vehicle_id, sid
 """
@@ -277,13 +286,13 @@ WITH a AS ({_ACTIVITIES}),
 p AS (SELECT dol_vehicle_id, transaction_time,
              lag(transaction_time) OVER (PARTITION BY dol_vehicle_id ORDER BY transaction_time) AS prev
       FROM a WHERE txn_type IN ('Original Registration', 'Registration Renewal'))
-SELECT dol_vehicle_id, prev AS lapse_start, transaction_time AS lapse_end,
+SELECT dol_vehicle_id, {_utc("prev")} AS lapse_start, {_utc("transaction_time")} AS lapse_end,
        CAST(floor((epoch_us(transaction_time) - epoch_us(prev)) / 86400000000) AS BIGINT) AS gap_days
 FROM p WHERE epoch_us(transaction_time) - epoch_us(prev) > 400 * 86400000000
 """
 
-ORPHAN_ACTIVITY_SQL = """
-SELECT DISTINCT ON (activity_id) activity_id, dol_vehicle_id, transaction_type, transaction_time
+ORPHAN_ACTIVITY_SQL = f"""
+SELECT DISTINCT ON (activity_id) activity_id, dol_vehicle_id, transaction_type, {_utc("transaction_time")} AS transaction_time
 FROM registration_activity
 WHERE dol_vehicle_id NOT IN (SELECT dol_vehicle_id FROM registrations WHERE dol_vehicle_id IS NOT NULL)
 """
@@ -302,7 +311,7 @@ WITH a AS ({_ACTIVITIES}),
 r AS (SELECT *, row_number() OVER (PARTITION BY dol_vehicle_id ORDER BY transaction_time DESC, activity_id DESC) AS rn,
              count(*) OVER (PARTITION BY dol_vehicle_id) AS n
       FROM a)
-SELECT dol_vehicle_id, activity_id, transaction_type, transaction_time, CAST(n AS BIGINT) AS n_activities
+SELECT dol_vehicle_id, activity_id, transaction_type, {_utc("transaction_time")} AS transaction_time, CAST(n AS BIGINT) AS n_activities
 FROM r WHERE rn = 1
 """
 
