@@ -371,6 +371,8 @@ top_makes_per_county = _vehicle_query("top_makes_per_county")
 range_percentiles_by_year_type = _vehicle_query("range_percentiles_by_year_type")
 msrp_known_share_by_make = _vehicle_query("msrp_known_share_by_make")
 utility_vehicle_counts = _vehicle_query("utility_vehicle_counts")
+utility_type_mix = _vehicle_query("utility_type_mix")
+range_trend_by_make = _vehicle_query("range_trend_by_make", supported=True)
 
 
 def _registry_query(module: str, fn_name: str):

@@ -115,6 +115,46 @@ def utility_vehicle_counts(vehicles: DataFrame) -> DataFrame:
     )
 
 
+def utility_type_mix(vehicles: DataFrame) -> DataFrame:
+    """Battery and plug-in hybrid vehicles per single electric utility (lists split as in
+    ``utility_vehicle_counts``), with the battery share of the utility's vehicles."""
+    t = F.col("ev_type")
+    counts = (
+        vehicles.where(F.col("electric_utility").isNotNull())
+        .select(F.explode(utility_names(F.col("electric_utility"))).alias("utility"), "ev_type")
+        .groupBy("utility")
+        .agg(
+            F.count(F.lit(1)).alias("n_vehicles"),
+            F.count_if(t == schema.BEV).alias("n_bev"),
+            F.count_if(t == schema.PHEV).alias("n_phev"),
+        )
+    )
+    return counts.withColumn("bev_share", share(F.col("n_bev"), F.col("n_vehicles")))
+
+
+def range_trend_by_make(supported: DataFrame) -> DataFrame:
+    """Mean known (non-zero) range per make and supported model year, against the make's mean
+    of the model year before; null when that year has no known range for the make."""
+    known = supported.where(F.col("electric_range") > 0)
+    yearly = known.groupBy("make", "model_year").agg(
+        F.count(F.lit(1)).alias("n_known"), F.avg("electric_range").cast("double").alias("avg_range")
+    )
+    prev = yearly.select(
+        F.col("make").alias("_make"), (F.col("model_year") + 1).alias("_year"), F.col("avg_range").alias("previous_avg_range")
+    )
+    joined = yearly.join(
+        prev, F.col("make").eqNullSafe(F.col("_make")) & (F.col("model_year") == F.col("_year")), "left"
+    )
+    return joined.select(
+        "make",
+        "model_year",
+        "n_known",
+        "avg_range",
+        "previous_avg_range",
+        (F.col("avg_range") - F.col("previous_avg_range")).alias("change"),
+    )
+
+
 # DuckDB statements of the same results over the source tables.
 
 _SUPPORTED = """
@@ -188,3 +228,24 @@ WITH p AS (SELECT list_distinct(list_filter(list_transform(regexp_split_to_array
            FROM registrations WHERE electric_utility IS NOT NULL)
 SELECT utility, CAST(count(*) AS BIGINT) AS n_vehicles FROM (SELECT unnest(names) AS utility FROM p) GROUP BY utility
 """
+
+UTILITY_TYPE_MIX_SQL = """
+WITH p AS (SELECT ev_type, list_distinct(list_filter(list_transform(regexp_split_to_array(electric_utility, '\\|+'),
+                  lambda x: trim(x)), lambda x: x <> '')) AS names
+           FROM registrations WHERE electric_utility IS NOT NULL),
+u AS (SELECT unnest(names) AS utility, ev_type FROM p)
+SELECT utility, CAST(count(*) AS BIGINT) AS n_vehicles,
+       CAST(count(*) FILTER (WHERE ev_type = 'Battery Electric Vehicle (BEV)') AS BIGINT) AS n_bev,
+       CAST(count(*) FILTER (WHERE ev_type = 'Plug-in Hybrid Electric Vehicle (PHEV)') AS BIGINT) AS n_phev,
+       CAST(count(*) FILTER (WHERE ev_type = 'Battery Electric Vehicle (BEV)') AS DOUBLE) / count(*) AS bev_share
+FROM u GROUP BY utility
+"""
+
+RANGE_TREND_BY_MAKE_SQL = f"""
+WITH s AS ({_SUPPORTED}),
+y AS (SELECT make, model_year, count(*) AS n, CAST(avg(electric_range) AS DOUBLE) AS a FROM s
+      WHERE electric_range > 0 GROUP BY ALL)
+SELECT y.make, y.model_year, CAST(y.n AS BIGINT) AS n_known, y.a AS avg_range, p.a AS previous_avg_range,
+       y.a - p.a AS change
+FROM y LEFT JOIN y p ON y.make IS NOT DISTINCT FROM p.make AND p.model_year = y.model_year - 1
+"""

@@ -26,6 +26,8 @@ CASES = [
     ("range_percentiles_by_year_type", B.RANGE_PERCENTILES_BY_YEAR_TYPE_SQL),
     ("msrp_known_share_by_make", B.MSRP_KNOWN_SHARE_BY_MAKE_SQL),
     ("utility_vehicle_counts", B.UTILITY_VEHICLE_COUNTS_SQL),
+    ("utility_type_mix", B.UTILITY_TYPE_MIX_SQL),
+    ("range_trend_by_make", B.RANGE_TREND_BY_MAKE_SQL),
     ("make_name_variants", I.MAKE_NAME_VARIANTS_SQL),
     ("vin_prefix_conflicts", I.VIN_PREFIX_CONFLICTS_SQL),
     ("eligibility_consistency", I.ELIGIBILITY_CONSISTENCY_SQL),
