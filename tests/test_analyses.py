@@ -110,3 +110,19 @@ def test_golden_published_shares(spark):
     out = {r.model_year: r.eligible_share for r in A.eligible_share_by_year(supported).collect()}
     assert sorted(out) == list(range(2011, 2024))
     assert out[2012] == 0.7800586510263929
+
+
+def test_make_totals_sum_over_years(spark):
+    rows = [("WA", 2020, "A")] * 2 + [("WA", 2021, "A")] * 3 + [("CA", 2020, "B")]
+    df = spark.createDataFrame(rows, "state string, model_year int, make string")
+    got = {(r.state, r.make): r.n_vehicles for r in A.make_totals_in_top_states(df, n=1).collect()}
+    assert got == {("WA", "A"): 5}
+
+
+def test_null_state_can_lead_top_states(spark):
+    rows = [(None, 2020, "A")] * 5 + [("WA", 2020, "A")] * 3 + [("CA", 2020, "B")] * 2 + [("OR", 2020, "C")]
+    df = spark.createDataFrame(rows, "state string, model_year int, make string")
+    top = [r.state for r in A.top_states(df, n=3).orderBy(F.desc("n_vehicles")).collect()]
+    assert top == [None, "WA", "CA"]
+    totals = A.make_totals_in_top_states(df, n=3).collect()
+    assert {r.state for r in totals} == {None, "WA", "CA"}

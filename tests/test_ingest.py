@@ -189,3 +189,19 @@ def test_field_split_matches_csv_module(spark, line):
     unq = spark.range(1).select(F.transform(csv_delivery.split_fields(F.lit(line)), csv_delivery.unquote).alias("f")).first().f
     if line.count('"') % 2 == 0:
         assert unq == next(csv.reader([line]))
+
+
+def test_leading_zero_tract_and_na_model(spark):
+    # Made-up delivery: shuffled header order, a tract with a leading zero, the text NA.
+    names = [h for _, h, _ in schema.SOURCE_COLUMNS]
+    order = names[8:] + names[:8]
+    values = {h: "" for h in names}
+    values.update({"VIN (1-10)": "ABCDE12345", "Model": "NA", "2020 Census Tract": "06037000100",
+                   "Model Year": "2020", "DOL Vehicle ID": "7"})
+    lines = [("f", 1, ",".join(order)), ("f", 2, ",".join(values[h] for h in order))]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    r = csv_delivery.typed_records(df).first()
+    assert r.model == "NA" and r.census_tract == 6037000100 and len(str(r.census_tract)) == 10
+    assert r.vin == "ABCDE12345" and r.model_year == 2020 and r.county is None
+    text = csv_delivery.text_records(df).first()
+    assert text.census_tract == "06037000100"

@@ -108,3 +108,27 @@ def test_failing_rows(spark, sf01):
     for rid in ["state_not_null", "model_not_null", "state_in_set", "model_year_range"]:
         n = out.where(F.array_contains("failed_rules", rid)).count()
         assert n == suite[rid], rid
+
+
+def test_text_mode_rules(spark):
+    df = spark.createDataFrame(
+        [("06037000100", "2021"), ("5303300010", "2021.0"), (None, " 2019 ")], "census_tract string, model_year string"
+    )
+    table = Q.Table(df, typed=False)
+    rules = [
+        _rule(rule_id="tract_pattern", kind="regex", column_name="census_tract", pattern=r"^\d{11}$"),
+        _rule(rule_id="tract_type", kind="type", column_name="census_tract", allowed=("int64",)),
+        _rule(rule_id="year_range", kind="between", column_name="model_year", min_value=1997.0, max_value=2023.0),
+    ]
+    got = {r.rule_id: (r.checked, r.unexpected) for r in Q.evaluate(table, rules).collect()}
+    # The leading-zero tract keeps its 11 digits as text; '2021.0' does not read as an integer.
+    assert got == {"tract_pattern": (2, 1), "tract_type": (2, 0), "year_range": (3, 1)}
+
+
+def test_text_mode_column_set_per_file(spark):
+    headers = spark.createDataFrame(
+        [("a", ["x", "y"]), ("b", ["y", "x"]), ("c", ["x", "z"]), ("d", ["x", "y", "y"])], "file_name string, headers array<string>"
+    )
+    table = Q.Table(spark.createDataFrame([("1",)], "x string"), typed=False, header_sets=headers)
+    r = Q.evaluate(table, [_rule(rule_id="cols", kind="column_set", column_name=None, allowed=("x", "y"))]).first()
+    assert (r.checked, r.unexpected, r.success) == (4, 2, False)
