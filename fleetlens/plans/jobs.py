@@ -8,8 +8,10 @@ then ends the run with an error once every output was attempted.
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +70,19 @@ def _attempt(name: str, build: Callable[[], int | None], outcomes: list[Outcome]
         outcomes.append(Outcome(name, None, "failed"))
 
 
+def _attempt_all(tasks: list[tuple[str, Callable[[], int | None]]], parallel: int) -> list[Outcome]:
+    """Run independent outputs, up to ``parallel`` Spark jobs at a time; each output's failure
+    is recorded and does not stop the others. Outcomes keep the order of ``tasks``."""
+    slots: list[list[Outcome]] = [[] for _ in tasks]
+    if parallel <= 1:
+        for (name, build), slot in zip(tasks, slots):
+            _attempt(name, build, slot)
+    else:
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            list(pool.map(lambda t: _attempt(t[0][0], t[0][1], t[1]), zip(tasks, slots)))
+    return [slot[0] for slot in slots]
+
+
 # Analyses written by the analytics job, in run order, each with the base table it reads.
 ANALYSES = [
     ("make_counts_by_state_year", "supported", A.make_counts_by_state_year),
@@ -99,6 +114,7 @@ def run_analytics(
     raise_on_failure: bool = False,
     fail_outputs: tuple[str, ...] = (),
     preview_rows: int = 0,
+    parallel: int = 4,
 ) -> DataFrame:
     """Write the canonical vehicle table and every analysis result below ``out_dir``.
 
@@ -106,10 +122,12 @@ def run_analytics(
     columnar storage instead of re-deriving it; each result is then one action, sorted once
     as it is written. ``fail_outputs`` names outputs to fail on purpose (for drills of the
     failure path). ``preview_rows`` > 0 prints that many rows of each stored result, read back
-    from storage so the preview costs no recomputation. Returns one status row per output."""
+    from storage so the preview costs no recomputation. The analyses are independent, so up to
+    ``parallel`` of them run as concurrent Spark jobs. Returns one status row per output."""
     spark = raw.sparkSession
     outcomes: list[Outcome] = []
     vehicles_path = f"{out_dir}/canonical_vehicles"
+    printing = threading.Lock()
 
     def write(name: str, df: DataFrame) -> int:
         if name in fail_outputs:
@@ -118,8 +136,9 @@ def run_analytics(
         write_table(A.sorted_result(name, df), path)
         stored = spark.read.parquet(path)
         if preview_rows > 0:
-            print(f"--- {name}")
-            stored.show(preview_rows, truncate=False)
+            with printing:
+                print(f"--- {name}")
+                stored.show(preview_rows, truncate=False)
         return stored.count()
 
     _attempt("canonical_vehicles", lambda: write("canonical_vehicles", A.canonical_vehicles(raw)), outcomes)
@@ -129,14 +148,13 @@ def run_analytics(
         vehicles = spark.read.parquet(vehicles_path)
     supported = A.Supported(vehicles, min_rows)
     bases = {"vehicles": vehicles, "supported": supported.rows, "supported_obj": supported}
-    for name, base, fn in ANALYSES:
-        _attempt(name, lambda name=name, base=base, fn=fn: write(name, fn(bases[base])), outcomes)
+    tasks = [(name, lambda name=name, base=base, fn=fn: write(name, fn(bases[base]))) for name, base, fn in ANALYSES]
     # The per-make totals of the top states are stored with one folder per state.
-    _attempt(
+    tasks.append((
         "make_totals_in_top_states",
         lambda: write_make_totals_by_state(supported.rows, f"{out_dir}/make_totals_in_top_states").count(),
-        outcomes,
-    )
+    ))
+    outcomes += _attempt_all(tasks, parallel)
     status = _status_table(spark, outcomes)
     if raise_on_failure and any(o.status != "ok" for o in outcomes):
         raise RunFailed(", ".join(o.name for o in outcomes if o.status != "ok"))
@@ -157,17 +175,19 @@ REPORTS = [
 ]
 
 
-def run_reports(spark: SparkSession, results_dir: str, out_dir: str) -> DataFrame:
+def run_reports(spark: SparkSession, results_dir: str, out_dir: str, parallel: int = 4) -> DataFrame:
     """Build every report from the stored analysis results below ``results_dir``.
 
     A report whose input is missing or empty is skipped with a warning; a failing report does
-    not stop the others. Returns ``report_name, row_count, status``."""
-    outcomes: list[Outcome] = []
+    not stop the others. Up to ``parallel`` reports run as concurrent Spark jobs. Returns
+    ``report_name, row_count, status`` in report order."""
+    outcomes: dict[str, Outcome] = {}
+    tasks = []
     for name, source, fn in REPORTS:
         df = read_optional(spark, f"{results_dir}/{source}")
         if df is None or df.isEmpty():
             log.warning("report %s skipped: input %s is missing or empty", name, source)
-            outcomes.append(Outcome(name, None, "skipped"))
+            outcomes[name] = Outcome(name, None, "skipped")
             continue
 
         def build(name=name, fn=fn, df=df) -> int:
@@ -175,8 +195,10 @@ def run_reports(spark: SparkSession, results_dir: str, out_dir: str) -> DataFram
             write_table(fn(df), path)
             return spark.read.parquet(path).count()
 
-        _attempt(name, build, outcomes)
-    return _status_table(spark, outcomes, "report_name")
+        tasks.append((name, build))
+    for o in _attempt_all(tasks, parallel):
+        outcomes[o.name] = o
+    return _status_table(spark, [outcomes[name] for name, _, _ in REPORTS], "report_name")
 
 
 def run_validation(

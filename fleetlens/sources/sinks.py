@@ -17,13 +17,13 @@ def write_partitioned(df: DataFrame, path: str, *keys: str) -> None:
     disappear. A null key goes to Spark's ``__HIVE_DEFAULT_PARTITION__`` folder. Rows are
     clustered by the keys first so that each task writes few files.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        df.repartition(*keys).write.mode("overwrite").partitionBy(*keys).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        df.repartition(*keys)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*keys)
+        .parquet(path)
+    )
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -205,3 +205,18 @@ def test_leading_zero_tract_and_na_model(spark):
     assert r.vin == "ABCDE12345" and r.model_year == 2020 and r.county is None
     text = csv_delivery.text_records(df).first()
     assert text.census_tract == "06037000100"
+
+
+def test_partitioned_rewrite_drops_old_folders(spark):
+    from fleetlens.sources.sinks import read_partitioned, write_partitioned
+    from pyspark.sql import types as T
+
+    path = tempfile.mkdtemp(prefix="partitioned-") + "/t"
+    first = spark.createDataFrame([("A", 1, "WA"), ("B", 2, None)], "make string, n_vehicles long, state string")
+    write_partitioned(first, path, "state")
+    assert sorted(os.listdir(path)) == ["_SUCCESS", "state=WA", "state=__HIVE_DEFAULT_PARTITION__"]
+    write_partitioned(spark.createDataFrame([("C", 3, "OR")], "make string, n_vehicles long, state string"), path, "state")
+    assert sorted(d for d in os.listdir(path) if d.startswith("state=")) == ["state=OR"]
+    schema_ = T.StructType([T.StructField("make", T.StringType()), T.StructField("n_vehicles", T.LongType()),
+                            T.StructField("state", T.StringType())])
+    assert [tuple(r) for r in read_partitioned(spark, path, schema_).collect()] == [("C", 3, "OR")]
