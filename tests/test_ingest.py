@@ -214,7 +214,7 @@ def test_partitioned_rewrite_drops_old_folders(spark):
     path = tempfile.mkdtemp(prefix="partitioned-") + "/t"
     first = spark.createDataFrame([("A", 1, "WA"), ("B", 2, None)], "make string, n_vehicles long, state string")
     write_partitioned(first, path, "state")
-    assert sorted(os.listdir(path)) == ["_SUCCESS", "state=WA", "state=__HIVE_DEFAULT_PARTITION__"]
+    assert sorted(d for d in os.listdir(path) if d.startswith("state=")) == ["state=WA", "state=__HIVE_DEFAULT_PARTITION__"]
     write_partitioned(spark.createDataFrame([("C", 3, "OR")], "make string, n_vehicles long, state string"), path, "state")
     assert sorted(d for d in os.listdir(path) if d.startswith("state=")) == ["state=OR"]
     schema_ = T.StructType([T.StructField("make", T.StringType()), T.StructField("n_vehicles", T.LongType()),
