@@ -114,7 +114,7 @@ def run_analytics(
     raise_on_failure: bool = False,
     fail_outputs: tuple[str, ...] = (),
     preview_rows: int = 0,
-    parallel: int = 4,
+    parallel: int = 8,
 ) -> DataFrame:
     """Write the canonical vehicle table and every analysis result below ``out_dir``.
 
@@ -175,7 +175,7 @@ REPORTS = [
 ]
 
 
-def run_reports(spark: SparkSession, results_dir: str, out_dir: str, parallel: int = 4) -> DataFrame:
+def run_reports(spark: SparkSession, results_dir: str, out_dir: str, parallel: int = 8) -> DataFrame:
     """Build every report from the stored analysis results below ``results_dir``.
 
     A report whose input is missing or empty is skipped with a warning; a failing report does
