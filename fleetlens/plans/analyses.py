@@ -67,12 +67,14 @@ def top_states(supported: DataFrame, n: int = 3) -> DataFrame:
 
 def make_totals_in_top_states(supported: DataFrame, n: int = 3) -> DataFrame:
     """For each of the top ``n`` states, vehicles per make over all supported years."""
-    states = top_states(supported, n)
-    return (
-        keep_groups(supported, states, "state")
-        .groupBy("state", "make")
-        .agg(F.count(F.lit(1)).alias("n_vehicles"))
+    counts = supported.groupBy("state", "make").agg(F.count(F.lit(1)).alias("n_vehicles"))
+    # The state totals are sums of the (state, make) counts, so both come from one aggregation.
+    states = top_k(
+        counts.groupBy("state").agg(F.sum("n_vehicles").alias("n_vehicles")),
+        n,
+        [F.desc("n_vehicles"), F.col("state").asc_nulls_last()],
     )
+    return keep_groups(counts, states, "state")
 
 
 def type_counts_by_year(supported: DataFrame) -> DataFrame:
