@@ -92,11 +92,18 @@ def _with_headers(records: DataFrame, headers: DataFrame) -> DataFrame:
     return records.join(headers, "file_name", "inner")
 
 
+def _same_count():
+    """Field count equals the header's. Null-safe on purpose: a plain equality would let Spark
+    infer a not-null filter on the field count and push it below the join, evaluating the
+    field tokenizer twice per line."""
+    return F.col("found_fields").eqNullSafe(F.col("expected_fields"))
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Record lines whose field count differs from their file header's."""
     d = split_delivery(lines)
     joined = _with_headers(d.records, d.headers.drop("headers"))
-    return joined.where(F.col("found_fields") != F.col("expected_fields")).select(
+    return joined.where(~_same_count()).select(
         "file_name",
         "line_no",
         F.col("expected_fields").cast("int").alias("expected_fields"),
@@ -105,30 +112,34 @@ def quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
+# Position given to a column missing from a file's header: beyond any record, so that looking
+# it up gives null.
+_MISSING = 1_000_000
+
+
 def _bound_fields(lines: DataFrame) -> DataFrame:
     """Records with one text column per registry column, bound by header name.
 
     The position of every registry column in a file's header is computed once per file, on
-    the small header side; each record then picks its fields with one array transform, so
-    every field is unquoted exactly once."""
+    the small header side. Each record then looks its fields up by those positions with plain
+    array indexing, which stays inside generated code; the field array itself is computed once
+    per record."""
     d = split_delivery(lines)
     positions = F.array(
-        *[F.array_position(F.col("headers"), schema.HEADER_OF[n]).cast("int") for n in schema.REGISTRY_COLUMNS]
+        *[
+            F.when(F.array_position(F.col("headers"), schema.HEADER_OF[n]) > 0,
+                   F.array_position(F.col("headers"), schema.HEADER_OF[n]).cast("int"))
+            .otherwise(F.lit(_MISSING))
+            for n in schema.REGISTRY_COLUMNS
+        ]
     )
     headers = d.headers.select("file_name", "expected_fields", positions.alias("positions"))
-    joined = _with_headers(d.records.drop("line"), headers).where(
-        F.col("found_fields") == F.col("expected_fields")
-    )
-    picked = F.transform(
-        F.col("positions"), lambda p: F.when(p > 0, F.element_at(F.col("fields"), p))
-    )
-    values = F.transform(picked, lambda x: empty_to_null(unquote(x)))
-    bound = joined.select("file_name", "line_no", values.alias("_v"))
-    return bound.select(
-        "file_name",
-        "line_no",
-        *[F.col("_v")[i].alias(n) for i, n in enumerate(schema.REGISTRY_COLUMNS)],
-    )
+    joined = _with_headers(d.records.drop("line"), headers).where(_same_count())
+    cols = [
+        empty_to_null(unquote(F.try_element_at(F.col("fields"), F.col("positions")[i]))).alias(n)
+        for i, n in enumerate(schema.REGISTRY_COLUMNS)
+    ]
+    return joined.select("file_name", "line_no", *cols)
 
 
 def text_records(lines: DataFrame) -> DataFrame:
