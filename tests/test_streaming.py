@@ -92,3 +92,28 @@ def test_registry_merge_rejects_stale_changes(spark):
     assert registry.state()[1] == 1  # the second batch was folded into a snapshot
     batch = G.registration_upsert(base, spark.read.parquet(source + "/*"))
     assert {r.dol_vehicle_id: r.county for r in batch.collect()} == got
+
+
+def test_registry_ignores_uncommitted_layers_and_replays(spark):
+    from fleetlens.sources.sinks import write_table
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    cols = [f.name for f in schema.REGISTRY_SCHEMA.fields]
+    base = spark.createDataFrame(
+        [tuple("Old" if c == "county" else (1 if c == "dol_vehicle_id" else None) for c in cols)], schema.REGISTRY_SCHEMA
+    )
+    registry = SR.StoredRegistry(spark, os.path.join(work, "store"))
+    registry.initialise(base)
+    registry.initialise(base)  # a second start keeps the existing snapshot
+    upd = spark.createDataFrame(
+        [(5, 1, "U", datetime(2024, 2, 1), "V", "New") + tuple([None] * 14)], schema.UPDATE_SCHEMA
+    )
+    changes = SR.latest_per_vehicle(upd)
+    # A batch that stopped after writing its layer but before its commit entry.
+    write_table(changes.select("dol_vehicle_id", *SR.CHANGE_COLUMNS), os.path.join(work, "store", "layers", "batch_id=0"))
+    assert [r.county for r in registry.read().collect()] == ["Old"]
+    registry.apply_batch(changes, 0)
+    assert [r.county for r in registry.read().collect()] == ["New"]
+    stale = SR.latest_per_vehicle(upd.withColumn("county", F.lit("Replayed")))
+    registry.apply_batch(stale, 0)  # already committed: skipped
+    assert [r.county for r in registry.read().collect()] == ["New"]
