@@ -220,3 +220,100 @@ def test_partitioned_rewrite_drops_old_folders(spark):
     schema_ = T.StructType([T.StructField("make", T.StringType()), T.StructField("n_vehicles", T.LongType()),
                             T.StructField("state", T.StringType())])
     assert [tuple(r) for r in read_partitioned(spark, path, schema_).collect()] == [("C", 3, "OR")]
+
+
+def _brute_force_rules(lines, rules):
+    """Evaluate the suite in plain Python over the delivery's records kept as text."""
+    import re as _re
+
+    by_file = {}
+    for f, n, line in lines:
+        by_file.setdefault(f, {})[n] = line
+    headers = {f: next(csv.reader([rows[1].removesuffix("\r").lstrip("﻿")])) for f, rows in by_file.items() if 1 in rows}
+    records = []
+    for f, rows in by_file.items():
+        if f not in headers:
+            continue
+        for n, line in rows.items():
+            text = line[:-1] if line.endswith("\r") else line
+            if n == 1 or text == "":
+                continue
+            fields = next(csv.reader(io.StringIO(text)))
+            if len(fields) == len(headers[f]):
+                rec = dict(zip(headers[f], fields))
+                records.append({name: (rec.get(h) or None) for name, h, _ in schema.SOURCE_COLUMNS})
+    limits = {"int": 2**31, "bigint": 2**63}
+
+    def parsed(name, v):
+        if v is None:
+            return None
+        t = v.strip(" ")
+        if not INT_TEXT.match(t):
+            return None
+        x = int(t)
+        kind = "bigint" if name in ("dol_vehicle_id", "census_tract") else "int"
+        return x if -limits[kind] <= x < limits[kind] else None
+
+    out = {}
+    for r in rules:
+        c = r.column_name
+        vals = [rec[c] for rec in records] if c else []
+        non_null = [v for v in vals if v is not None]
+        is_int = c in schema.INTEGER_COLUMNS
+        if r.kind == "row_count":
+            n = len(records)
+            ok = (r.min_value is None or n >= r.min_value) and (r.max_value is None or n <= r.max_value)
+            out[r.rule_id] = (n, None, ok)
+            continue
+        if r.kind == "column_set":
+            bad = sum(1 for h in headers.values() if sorted(h) != sorted(r.allowed) or len(set(h)) != len(h))
+            out[r.rule_id] = (len(headers), bad, bad == 0)
+            continue
+        if r.kind == "not_null":
+            checked, unexpected = len(vals), len(vals) - len(non_null)
+        elif r.kind == "length":
+            checked = len(non_null)
+            unexpected = sum(1 for v in non_null if not ((r.min_value is None or len(v) >= r.min_value) and (r.max_value is None or len(v) <= r.max_value)))
+        elif r.kind == "regex":
+            checked = len(non_null)
+            unexpected = sum(1 for v in non_null if not _re.search(r.pattern, v, _re.ASCII))
+        elif r.kind == "in_set":
+            checked = len(non_null)
+            unexpected = sum(1 for v in non_null if v not in r.allowed)
+        elif r.kind == "between":
+            checked = len(non_null)
+            unexpected = 0
+            for v in non_null:
+                x = parsed(c, v) if is_int else None
+                if x is None or not ((r.min_value is None or x >= r.min_value) and (r.max_value is None or x <= r.max_value)):
+                    unexpected += 1
+        elif r.kind == "type":
+            checked = len(non_null)
+            want = r.allowed[0]
+            if want == "str" and not is_int:
+                unexpected = 0
+            elif want == "int64" and c in ("dol_vehicle_id", "census_tract"):
+                unexpected = sum(1 for v in non_null if parsed(c, v) is None)
+            else:
+                unexpected = checked
+        elif r.kind == "unique_share":
+            xs = [parsed(c, v) for v in non_null] if is_int else non_null
+            xs = [x for x in xs if x is not None]
+            checked, distinct = len(xs), len(set(xs))
+            obs = distinct / checked if checked else None
+            ok = checked == 0 or ((r.min_value is None or obs >= r.min_value) and (r.max_value is None or obs <= r.max_value))
+            out[r.rule_id] = (checked, checked - distinct, ok)
+            continue
+        ok = checked == 0 or (checked - unexpected) / checked >= r.mostly
+        out[r.rule_id] = (checked, unexpected, ok)
+    return out
+
+
+def test_validation_run_matches_brute_force(spark, sf01):
+    from fleetlens.plans import quality as Q
+
+    rows = duckdb.sql(f"SELECT file_name, line_no, line FROM '{sf01}/registration_files.parquet'").fetchall()
+    rules = Q.load_rules(spark.read.parquet(os.path.join(sf01, "quality_rules.parquet")))
+    want = _brute_force_rules(rows, rules)
+    got = {r.rule_id: (r.checked, r.unexpected, r.success) for r in catalog.validation_run(spark, sf01).collect()}
+    assert got == want
