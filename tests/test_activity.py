@@ -67,6 +67,7 @@ def test_approx_distinct_within_five_percent(spark, sf01):
 
 
 def _events(spark, rows):
+    # Made-up vehicle events for the test.
     return spark.createDataFrame(rows, "k long, t timestamp")
 
 

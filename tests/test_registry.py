@@ -43,6 +43,7 @@ def test_reapplying_feed_changes_nothing(spark, sf01):
 
 
 def test_latest_change_decides(spark):
+    # Made-up registry rows and changes for the test.
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.REGISTRY_SCHEMA.fields)
     base = spark.createDataFrame(
         [tuple(["V", "Old"] + [None] * 11 + [1] + [None] * 3), tuple(["W", "Old"] + [None] * 11 + [2] + [None] * 3)],

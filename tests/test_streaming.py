@@ -20,6 +20,7 @@ def _land(df, source, name):
 
 
 def _activity_rows(start_id, n, received, txn):
+    # Made-up transactions for the test.
     pad = [None] * 11
     return [(start_id + i, 100 + i % 3, "Original Registration", txn, received) + tuple(["V"] + pad[:10]) for i in range(n)]
 
@@ -67,6 +68,7 @@ def test_daily_counts_count_late_apart(spark):
 
 
 def test_registry_merge_rejects_stale_changes(spark):
+    # Made-up registry rows and changes for the test.
     work = tempfile.mkdtemp(prefix="stream-test-")
     source, cp = os.path.join(work, "source"), os.path.join(work, "cp")
     cols = [f.name for f in schema.REGISTRY_SCHEMA.fields]
