@@ -126,3 +126,17 @@ def test_null_state_can_lead_top_states(spark):
     assert top == [None, "WA", "CA"]
     totals = A.make_totals_in_top_states(df, n=3).collect()
     assert {r.state for r in totals} == {None, "WA", "CA"}
+
+
+def test_support_filter_semi_join_path_matches_literal_path(spark, sf01):
+    from fleetlens.operators.support import SupportFilter
+
+    vehicles = catalog.canonical_vehicles(spark, sf01)
+    literal = SupportFilter(vehicles, "model_year", 500)
+    joined = SupportFilter(vehicles, "model_year", 500, max_literal_keys=2)
+    assert literal.values is not None and joined.values is None
+    a, b = literal.apply(vehicles), joined.apply(vehicles)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+    assert literal.greatest() == joined.greatest()
+    plan = b._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
