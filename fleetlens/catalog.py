@@ -187,11 +187,10 @@ def dq_failing_rows(spark: SparkSession, folder: str) -> DataFrame:
     from fleetlens.session import new_work_dir
     from fleetlens.sources.sinks import write_table
 
-    out = new_work_dir(spark, "dq_quarantine")
-    bad, good = Q.split_failing(_registry_table(spark, folder), _rules(spark, folder))
-    write_table(bad, f"{out}/quarantine")
-    write_table(good, f"{out}/clean")
-    return spark.read.parquet(f"{out}/quarantine")
+    table = _registry_table(spark, folder)
+    paths = Q.write_quarantine(table, _rules(spark, folder), new_work_dir(spark, "dq_quarantine"))
+    bad, _ = Q.read_quarantine(spark, paths, table.df.schema)
+    return bad
 
 
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:

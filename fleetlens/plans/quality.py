@@ -271,6 +271,29 @@ def split_failing(table: Table, rules: list[Rule]) -> tuple[DataFrame, DataFrame
     return bad, good
 
 
+def write_quarantine(table: Table, rules: list[Rule], out_dir: str) -> tuple[str, str]:
+    """Store the breaking rows (with their failed rules) and the clean rows in one scan and
+    one write: the marked rows are written partitioned by whether they break a rule, so the
+    two folders ``breaking=true`` and ``breaking=false`` are the quarantine and clean tables.
+    Returns their paths."""
+    marked = failing_rows(table, rules).withColumn("breaking", F.size("failed_rules") > 0)
+    marked.write.mode("overwrite").partitionBy("breaking").parquet(out_dir)
+    return f"{out_dir}/breaking=true", f"{out_dir}/breaking=false"
+
+
+def read_quarantine(spark: SparkSession, paths: tuple[str, str], schema_: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """(quarantine, clean) tables written by ``write_quarantine``; ``schema_`` is the checked
+    table's schema, so that an empty side still reads."""
+    from fleetlens.sources.tables import read_optional
+
+    bad_schema = T.StructType(list(schema_.fields) + [T.StructField("failed_rules", T.ArrayType(T.StringType()))])
+    bad = read_optional(spark, paths[0], bad_schema)
+    good = read_optional(spark, paths[1], bad_schema)
+    bad = bad if bad is not None else spark.createDataFrame([], bad_schema)
+    good = good.drop("failed_rules") if good is not None else spark.createDataFrame([], schema_)
+    return bad, good
+
+
 # DuckDB statement of the per-rule results over the typed registry table.
 
 

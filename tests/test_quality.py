@@ -132,3 +132,18 @@ def test_text_mode_column_set_per_file(spark):
     table = Q.Table(spark.createDataFrame([("1",)], "x string"), typed=False, header_sets=headers)
     r = Q.evaluate(table, [_rule(rule_id="cols", kind="column_set", column_name=None, allowed=("x", "y"))]).first()
     assert (r.checked, r.unexpected, r.success) == (4, 2, False)
+
+
+def test_quarantine_split_in_one_write(spark, sf01):
+    import tempfile
+
+    from fleetlens.sources import tables
+
+    table = Q.Table(tables.registrations(spark, sf01))
+    rules = Q.load_rules(tables.quality_rules(spark, sf01))
+    paths = Q.write_quarantine(table, rules, tempfile.mkdtemp(prefix="quarantine-") + "/rows")
+    bad, good = Q.read_quarantine(spark, paths, table.df.schema)
+    assert bad.count() + good.count() == table.df.count()
+    assert good.columns == table.df.columns
+    want_bad, want_good = Q.split_failing(table, rules)
+    assert bad.count() == want_bad.count() and good.exceptAll(want_good).count() == 0
