@@ -185,7 +185,6 @@ def dq_failing_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking a value rule go to a quarantine table, the others to a clean table."""
     from fleetlens.plans import quality as Q
     from fleetlens.session import new_work_dir
-    from fleetlens.sources.sinks import write_table
 
     table = _registry_table(spark, folder)
     paths = Q.write_quarantine(table, _rules(spark, folder), new_work_dir(spark, "dq_quarantine"))
