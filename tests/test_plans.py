@@ -55,3 +55,27 @@ def test_year_filter_reaches_the_scan(spark, sf01):
     plan = _plan(catalog.eligible_share_by_year(spark, sf01))
     pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "In(model_year" in pushed
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf01):
+    from fleetlens.plans import activity as V
+    from fleetlens.plans import analyses as A
+    from fleetlens.plans import reports as R
+    from fleetlens.sources import tables
+
+    from tests.helpers import rows_of
+
+    reg = tables.registrations(spark, sf01)
+    act = tables.registration_activity(spark, sf01)
+    shuffled_reg = reg.repartition(13, "make")
+    shuffled_act = act.repartition(11)
+    checks = [
+        lambda r, a: A.make_counts_by_state_year(A.supported_years(A.canonical_vehicles(r))),
+        lambda r, a: R.leading_makes(A.make_counts_by_state_year(A.supported_years(A.canonical_vehicles(r)))),
+        lambda r, a: R.top_models_per_utility(A.model_counts_by_utility(A.canonical_vehicles(r))),
+        lambda r, a: V.vehicle_activity_sessions(a),
+        lambda r, a: V.registration_lapses(a),
+        lambda r, a: V.vehicle_latest_activity(a),
+    ]
+    for build in checks:
+        assert rows_of(build(reg, act)) == rows_of(build(shuffled_reg, shuffled_act))
