@@ -19,6 +19,22 @@ DEFAULT_CONF = {
 }
 
 
+# Sizing for large inputs on a cluster. Shuffles start with many partitions and adaptive
+# execution merges them toward the advisory size, so a full shuffle of tens of terabytes still
+# lands in partitions of a few hundred megabytes, while small results collapse to a few tasks.
+# Input splits of 256 MB keep scan tasks large enough to amortise their start-up.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "fleetlens",
@@ -27,13 +43,15 @@ def build_session(
 ) -> SparkSession:
     """Create (or reuse) a session with adaptive execution on and UTC as the session time zone.
 
-    On a cluster leave ``master`` unset so that spark-submit decides; ``shuffle_partitions``
-    should then be sized so that a post-shuffle partition stays around 128-256 MB.
+    On a cluster leave ``master`` unset so that spark-submit decides; ``CLUSTER_CONF`` is then
+    applied (settings passed in ``extra_conf`` or ``shuffle_partitions`` win).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if not master or not master.startswith("local"):
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
