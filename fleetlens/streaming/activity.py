@@ -60,7 +60,10 @@ def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
 
 # Daily counts with a lateness allowance.
 
-COUNTS_SCHEMA = "activity_date date, transaction_type string, n_activities bigint, n_late bigint, batch_id bigint"
+COUNTS_SCHEMA = (
+    "activity_date date, transaction_type string, n_activities bigint, n_late bigint, "
+    "batch_id bigint, activity_month date"
+)
 
 
 def classified(stream: DataFrame, allowance_days: int = 7, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -96,7 +99,8 @@ def start_daily_counts(
     lateness allowance has passed.
 
     The running counts live in the state store (one small row per date and type). Every
-    micro-batch writes the rows it changed to ``updates/batch_id=<id>``, its latest arrival to
+    micro-batch writes the rows it changed to ``updates/batch_id=<id>`` (split by month), its
+    latest arrival to
     ``progress/batch_id=<id>``, and the days whose allowance ended between the previous and
     the current latest arrival, with their counts at that moment, to ``emitted/batch_id=<id>``.
     Each folder is replaced if the batch is retried, so a replay after a restart writes the
@@ -109,7 +113,14 @@ def start_daily_counts(
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.drop("last_arrival"), f"{out_dir}/updates/batch_id={batch_id}")
+        # Split by month: emitting the days that closed reads only their months' folders.
+        (
+            batch.drop("last_arrival")
+            .withColumn("activity_month", F.trunc("activity_date", "month"))
+            .write.mode("overwrite")
+            .partitionBy("activity_month")
+            .parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        )
         progress = read_optional(spark, f"{out_dir}/progress", PROGRESS_SCHEMA)
         before = None
         if progress is not None:
@@ -120,9 +131,13 @@ def start_daily_counts(
         write_table(marker.coalesce(1), f"{out_dir}/progress/batch_id={batch_id}")
         if latest is not None:
             closed = _deadline(allowance_days) <= F.lit(latest)
+            first_month = None
             if before is not None:
                 closed = closed & (_deadline(allowance_days) > F.lit(before))
-            write_table(daily_counts(spark, out_dir).where(closed), f"{out_dir}/emitted/batch_id={batch_id}")
+                first_month = F.trunc(F.date_sub(F.to_date(F.lit(before)), allowance_days + 2), "month")
+            last_month = F.trunc(F.date_sub(F.to_date(F.lit(latest)), allowance_days), "month")
+            counts = daily_counts(spark, out_dir, first_month, last_month).where(closed)
+            write_table(counts, f"{out_dir}/emitted/batch_id={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -136,11 +151,16 @@ def start_daily_counts(
 PROGRESS_SCHEMA = "latest_arrival timestamp, batch_id bigint"
 
 
-def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest counts of every (date, type): its row from the last batch that changed it."""
+def daily_counts(spark: SparkSession, out_dir: str, first_month=None, last_month=None) -> DataFrame:
+    """The latest counts of every (date, type): its row from the last batch that changed it.
+    Optional month bounds (date columns or literals) prune the folders read."""
     updates = read_optional(spark, f"{out_dir}/updates", COUNTS_SCHEMA)
     if updates is None:
-        return spark.createDataFrame([], COUNTS_SCHEMA).drop("batch_id")
+        return spark.createDataFrame([], COUNTS_SCHEMA).drop("batch_id", "activity_month")
+    if first_month is not None:
+        updates = updates.where(F.col("activity_month") >= first_month)
+    if last_month is not None:
+        updates = updates.where(F.col("activity_month") <= last_month)
     latest = F.max(F.struct("batch_id", "n_activities", "n_late")).alias("_l")
     return updates.groupBy("activity_date", "transaction_type").agg(latest).select(
         "activity_date", "transaction_type", F.col("_l.n_activities").alias("n_activities"), F.col("_l.n_late").alias("n_late")
@@ -150,9 +170,10 @@ def daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def emitted_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Days as they were emitted when their allowance passed: on-time counts are final then;
     late arrivals keep counting in ``daily_counts``."""
-    df = read_optional(spark, f"{out_dir}/emitted", COUNTS_SCHEMA)
+    out = "activity_date date, transaction_type string, n_activities bigint, n_late bigint, batch_id bigint"
+    df = read_optional(spark, f"{out_dir}/emitted", out)
     if df is None:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
+        return spark.createDataFrame([], out)
     return df
 
 
