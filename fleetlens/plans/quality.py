@@ -160,44 +160,70 @@ def _row(rule: Rule, checked: Column, unexpected: Column, observed: Column, succ
     )
 
 
-def _failed(rule: Rule) -> Column:
-    return _row(rule, F.lit(0), F.lit(None), F.lit(None), F.lit(False))
+def _sql_text(value: str | None) -> str:
+    """A SQL string literal (or NULL)."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _share_rule(rule: Rule, checked: Column, unexpected: Column) -> Column:
-    observed = F.when(checked > 0, (checked - unexpected).cast("double") / checked.cast("double"))
-    success = (checked == 0) | (observed >= F.lit(rule.mostly))
-    return _row(rule, checked, unexpected, observed, success)
+def _sql_double(value: float | None) -> str:
+    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST({float(value)!r} AS DOUBLE)"
 
 
-def _rule_expr(table: Table, rule: Rule) -> Column | None:
-    """The aggregate expression giving the result row of ``rule``; None for rules decided
-    without scanning (column sets on typed input)."""
-    kind, c = rule.kind, rule.column_name
+def _sql_bounds(v: str, lo: float | None, hi: float | None) -> str:
+    terms = ["TRUE"]
+    if lo is not None:
+        terms.append(f"{v} >= {_sql_double(lo)}")
+    if hi is not None:
+        terms.append(f"{v} <= {_sql_double(hi)}")
+    return "(" + " AND ".join(terms) + ")"
+
+
+def _sql_row(rule: Rule, checked: str, unexpected: str, observed: str, success: str) -> str:
+    return (
+        f"named_struct('rule_id', {_sql_text(rule.rule_id)}, 'kind', {_sql_text(rule.kind)}, "
+        f"'column_name', {_sql_text(rule.column_name)}, 'checked', CAST({checked} AS BIGINT), "
+        f"'unexpected', CAST({unexpected} AS BIGINT), 'observed', CAST({observed} AS DOUBLE), "
+        f"'mostly', {_sql_double(rule.mostly)}, 'success', CAST({success} AS BOOLEAN))"
+    )
+
+
+def _sql_share_row(rule: Rule, c: str, u: str) -> str:
+    observed = f"CASE WHEN {c} > 0 THEN CAST({c} - {u} AS DOUBLE) / CAST({c} AS DOUBLE) END"
+    success = f"(({c} = 0) OR ({observed} >= {_sql_double(rule.mostly)}))"
+    return _sql_row(rule, c, u, observed, success)
+
+
+def _rule_parts(table: Table, rule: Rule, i: int) -> tuple[list[Column], str] | None:
+    """The aggregates a rule needs (named ``_c<i>``, ``_u<i>``, ``_d<i>``) and the SQL of its
+    result row over them; None for rules decided without scanning (column sets)."""
+    kind, col = rule.kind, rule.column_name
+    c, u, d = f"_c{i}", f"_u{i}", f"_d{i}"
     if kind == "row_count":
-        n = F.count(F.lit(1))
-        return _row(rule, n, F.lit(None), n.cast("double"), _bounds(n.cast("double"), rule.min_value, rule.max_value))
+        bounds = _sql_bounds(f"CAST({c} AS DOUBLE)", rule.min_value, rule.max_value)
+        return [F.count(F.lit(1)).alias(c)], _sql_row(rule, c, "NULL", f"CAST({c} AS DOUBLE)", bounds)
     if kind == "column_set":
         return None
-    if kind not in KINDS or not table.has(c):
-        return _failed(rule)
+    if kind not in KINDS or not table.has(col):
+        return [], _sql_row(rule, "0", "NULL", "NULL", "FALSE")
     if kind == "not_null":
-        return _share_rule(rule, F.count(F.lit(1)), F.count_if(table.raw(c).isNull()))
+        aggs = [F.count(F.lit(1)).alias(c), F.count_if(table.raw(col).isNull()).alias(u)]
+        return aggs, _sql_share_row(rule, c, u)
     if kind == "type":
         wanted = TYPE_NAMES.get((rule.allowed or ("",))[0])
-        checked = F.count(table.raw(c))
-        if wanted is None or type(table.dtype(c)) is not type(wanted):
-            return _share_rule(rule, checked, checked)
-        return _share_rule(rule, checked, F.count_if(table.unreadable(c)))
+        checked = F.count(table.raw(col)).alias(c)
+        if wanted is None or type(table.dtype(col)) is not type(wanted):
+            return [checked], _sql_share_row(rule, c, c)
+        return [checked, F.count_if(table.unreadable(col)).alias(u)], _sql_share_row(rule, c, u)
     if kind == "unique_share":
-        v = table.value(c)
-        checked = F.count(v)
-        distinct = F.count_distinct(v)
-        observed = F.when(checked > 0, distinct.cast("double") / checked.cast("double"))
-        success = (checked == 0) | F.coalesce(_bounds(observed, rule.min_value, rule.max_value), F.lit(False))
-        return _row(rule, checked, checked - distinct, observed, success)
-    checked = F.count(table.raw(c))
-    return _share_rule(rule, checked, F.count_if(_violation(table, rule)))
+        v = table.value(col)
+        observed = f"CASE WHEN {c} > 0 THEN CAST({d} AS DOUBLE) / CAST({c} AS DOUBLE) END"
+        success = f"(({c} = 0) OR coalesce({_sql_bounds(observed, rule.min_value, rule.max_value)}, FALSE))"
+        aggs = [F.count(v).alias(c), F.count_distinct(v).alias(d)]
+        return aggs, _sql_row(rule, c, f"{c} - {d}", observed, success)
+    aggs = [F.count(table.raw(col)).alias(c), F.count_if(_violation(table, rule)).alias(u)]
+    return aggs, _sql_share_row(rule, c, u)
 
 
 def _column_set_row(spark: SparkSession, table: Table, rule: Rule) -> DataFrame:
@@ -222,16 +248,25 @@ def _column_set_row(spark: SparkSession, table: Table, rule: Rule) -> DataFrame:
 
 
 def evaluate(table: Table, rules: list[Rule]) -> DataFrame:
-    """One result row per rule (``schema.RULE_RESULT_SCHEMA``), all row rules in one scan."""
+    """One result row per rule (``schema.RULE_RESULT_SCHEMA``), all row rules in one scan.
+
+    The rules' counters are the aggregates of a single ``agg``; the result rows are then built
+    from that one-row result by a single SQL expression, which keeps the plan small to build
+    however many rules the suite holds."""
     spark = table.df.sparkSession
-    exprs = [(r, _rule_expr(table, r)) for r in rules]
-    scanned = [e for r, e in exprs if e is not None]
+    aggs: list[Column] = []
+    rows: list[str] = []
     parts: list[DataFrame] = []
-    if scanned:
-        parts.append(table.df.agg(F.array(*scanned).alias("r")).select(F.inline("r")))
-    for r, e in exprs:
-        if e is None:
-            parts.append(_column_set_row(spark, table, r))
+    for i, rule in enumerate(rules):
+        built = _rule_parts(table, rule, i)
+        if built is None:
+            parts.append(_column_set_row(spark, table, rule))
+            continue
+        aggs.extend(built[0])
+        rows.append(built[1])
+    if rows:
+        base = table.df.agg(*aggs) if aggs else spark.range(1)
+        parts.insert(0, base.select(F.expr(f"inline(array({', '.join(rows)}))")))
     if not parts:
         return spark.createDataFrame([], schema.RULE_RESULT_SCHEMA)
     out = parts[0]

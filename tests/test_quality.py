@@ -147,3 +147,9 @@ def test_quarantine_split_in_one_write(spark, sf01):
     assert good.columns == table.df.columns
     want_bad, want_good = Q.split_failing(table, rules)
     assert bad.count() == want_bad.count() and good.exceptAll(want_good).count() == 0
+
+
+def test_rule_text_with_quotes_and_backslashes(spark):
+    rid = "odd 'id' \\d"
+    r = _one(spark, [(1,), (None,)], "x int", _rule(rule_id=rid, column_name="x", mostly=0.5))
+    assert (r.rule_id, r.checked, r.unexpected, r.success) == (rid, 2, 1, True)
