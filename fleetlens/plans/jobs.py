@@ -255,9 +255,9 @@ class IngestStopped(RuntimeError):
 class FileIngest:
     """Exactly-once ingestion of the delivery, one file as the unit of work.
 
-    Layout below ``store_dir``: ``data/batch_id=<id>`` holds the typed rows of one batch of
-    files, ``rejected/batch_id=<id>`` its quarantined lines, and ``manifest/batch_id=<id>`` the
-    files that batch finished. A batch counts only once its manifest entry exists, and that
+    Layout below ``store_dir``: ``data/batch_id=<id>`` holds one batch of files parsed once,
+    split into its typed rows (``ok=true``) and its quarantined lines (``ok=false``), and
+    ``manifest/batch_id=<id>`` the files that batch finished. A batch counts only once its manifest entry exists, and that
     entry is written after the batch's data, so a run stopped at any point leaves either a
     complete batch or one that readers ignore and the next run redoes under a new id.
     Finished files are never read again.
@@ -284,10 +284,12 @@ class FileIngest:
     def store(self) -> DataFrame:
         """The committed typed rows (``csv_ingest`` columns)."""
         cols = ["file_name", "line_no"] + schema.REGISTRY_COLUMNS
-        return self._committed("data", _DATA_SCHEMA).select(*cols)
+        return self._committed("data", _DATA_SCHEMA).where(F.col("ok")).select(*cols)
 
     def rejected(self) -> DataFrame:
-        return self._committed("rejected", _REJECTED_SCHEMA).drop("batch_id")
+        """The committed quarantined lines (``ingest_quarantine`` columns)."""
+        cols = ["file_name", "line_no", "expected_fields", "found_fields", "line"]
+        return self._committed("data", _DATA_SCHEMA).where(~F.col("ok")).select(*cols)
 
     def pending(self, lines: DataFrame) -> DataFrame:
         """Delivered files without a committed batch."""
@@ -338,39 +340,35 @@ class FileIngest:
         return sorted(picks)
 
     def _ingest_batch(self, lines: DataFrame, files: DataFrame, commit: bool = True) -> str:
+        """Parse a batch once and store it as one table split into valid records
+        (``ok=true``) and quarantined lines (``ok=false``), then commit it."""
         batch_id = uuid.uuid4().hex
         batch = lines.join(files, "file_name", "left_semi")
-        write_table(csv_delivery.typed_records(batch), f"{self.store_dir}/data/batch_id={batch_id}")
-        write_table(csv_delivery.quarantine(batch), f"{self.store_dir}/rejected/batch_id={batch_id}")
+        path = f"{self.store_dir}/data/batch_id={batch_id}"
+        csv_delivery.classified_lines(batch).write.mode("overwrite").partitionBy("ok").parquet(path)
         if commit:
-            stored = self.spark.read.parquet(f"{self.store_dir}/data/batch_id={batch_id}")
-            rej = self.spark.read.parquet(f"{self.store_dir}/rejected/batch_id={batch_id}")
-            counts = (
-                files.join(stored.groupBy("file_name").agg(F.count(F.lit(1)).alias("records")), "file_name", "left")
-                .join(rej.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected")), "file_name", "left")
-                .select(
-                    "file_name",
-                    F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-                    F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
-                )
+            stored = self.spark.read.schema(_BATCH_SCHEMA).parquet(path)
+            per_file = stored.groupBy("file_name").agg(
+                F.count_if(F.col("ok")).alias("records"), F.count_if(~F.col("ok")).alias("rejected")
+            )
+            counts = files.join(per_file, "file_name", "left").select(
+                "file_name",
+                F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+                F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
             )
             write_table(counts.coalesce(1), f"{self.store_dir}/manifest/batch_id={batch_id}")
         return batch_id
 
 
-_DATA_SCHEMA = T.StructType(
+_BATCH_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
     + list(schema.REGISTRY_SCHEMA.fields)
-    + [T.StructField("batch_id", T.StringType())]
-)
-
-_REJECTED_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
+    + [
         T.StructField("expected_fields", T.IntegerType()),
         T.StructField("found_fields", T.IntegerType()),
         T.StructField("line", T.StringType()),
-        T.StructField("batch_id", T.StringType()),
+        T.StructField("ok", T.BooleanType()),
     ]
 )
+
+_DATA_SCHEMA = T.StructType(list(_BATCH_SCHEMA.fields) + [T.StructField("batch_id", T.StringType())])

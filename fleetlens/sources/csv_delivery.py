@@ -142,6 +142,39 @@ def _bound_fields(lines: DataFrame) -> DataFrame:
     return joined.select("file_name", "line_no", *cols)
 
 
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """Every record line once, typed when well formed: ``file_name, line_no``, the typed
+    registry columns (null for malformed lines), ``expected_fields, found_fields``, ``line``
+    (kept for malformed lines only) and ``ok``. One parse serves both the typed rows and the
+    quarantine."""
+    d = split_delivery(lines)
+    positions = F.array(
+        *[
+            F.when(F.array_position(F.col("headers"), schema.HEADER_OF[n]) > 0,
+                   F.array_position(F.col("headers"), schema.HEADER_OF[n]).cast("int"))
+            .otherwise(F.lit(_MISSING))
+            for n in schema.REGISTRY_COLUMNS
+        ]
+    )
+    headers = d.headers.select("file_name", "expected_fields", positions.alias("positions"))
+    joined = _with_headers(d.records, headers).withColumn("ok", _same_count())
+    cols = []
+    for i, n in enumerate(schema.REGISTRY_COLUMNS):
+        text = empty_to_null(unquote(F.try_element_at(F.col("fields"), F.col("positions")[i])))
+        dtype = schema.TYPE_OF[n]
+        value = parse_integer(text, dtype) if isinstance(dtype, (T.IntegerType, T.LongType)) else text
+        cols.append(F.when(F.col("ok"), value).alias(n))
+    return joined.select(
+        "file_name",
+        "line_no",
+        *cols,
+        F.col("expected_fields").cast("int").alias("expected_fields"),
+        F.col("found_fields").cast("int").alias("found_fields"),
+        F.when(~F.col("ok"), F.col("line")).alias("line"),
+        "ok",
+    )
+
+
 def text_records(lines: DataFrame) -> DataFrame:
     """Well-formed records bound by header name, every field kept as delivered text
     (empty = null)."""

@@ -116,6 +116,8 @@ def test_incremental_ingest_exactly_once(spark, sf01):
     assert {k: v[1] for k, v in counts.items()} == {r.file_name: r["count"] for r in rej}
     again = ingest.run(lines)
     assert sorted(again.collect()) == sorted(out.collect())
+    quarantined = sorted(tuple(r) for r in ingest.rejected().collect())
+    assert quarantined == sorted(tuple(r) for r in catalog.ingest_quarantine(spark, sf01).collect())
 
 
 def test_analytics_run_status_and_failure(spark, sf001):
