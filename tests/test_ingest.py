@@ -319,3 +319,20 @@ def test_validation_run_matches_brute_force(spark, sf01):
     want = _brute_force_rules(rows, rules)
     got = {r.rule_id: (r.checked, r.unexpected, r.success) for r in catalog.validation_run(spark, sf01).collect()}
     assert got == want
+
+
+def test_delivery_files_with_crlf_and_no_final_break(spark):
+    from fleetlens.sources.csv_files import delivery_lines
+
+    folder = tempfile.mkdtemp(prefix="delivery-crlf-")
+    header = ",".join(h for _, h, _ in schema.SOURCE_COLUMNS)
+    record = ",".join(["VIN0000001", "County", "City", "WA", "98001", "2020", "MAKE", "M", "T", "E",
+                       "10", "0", "1", "42", "POINT (1 2)", "U", "53000000000"])
+    # Made-up delivery file: Windows line ends, no line break after the last record.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as out:
+        out.write(header + "\r\n" + record + "\r\n" + record)
+    lines = delivery_lines(spark, folder)
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3]
+    typed = csv_delivery.typed_records(lines).collect()
+    assert len(typed) == 2 and {r.dol_vehicle_id for r in typed} == {42}
+    assert all(r.census_tract == 53000000000 for r in typed)
