@@ -76,8 +76,10 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     with an odd one the pairs that fail are compared among each other.
     """
     half = (max_bits + 1) // 2
+    # A fixed number of partitions: each row becomes dozens, so small ones must not be merged first.
+    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     meeting = (
-        distinct.select("fingerprint", F.explode(F.array(*map(F.lit, _masks(half)))).alias("mask"))
+        spread.select("fingerprint", F.explode(F.array(*map(F.lit, _masks(half)))).alias("mask"))
         .select(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "fingerprint")
         .groupBy("variant")
         .agg(F.array_sort(F.collect_list("fingerprint")).alias("met"))

@@ -47,9 +47,9 @@ def hashed_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def fit_ftrl(
     examples: list[np.ndarray],
     labels: list[int],
-    alpha: float = 0.1,
+    alpha: float = 1.0,
     beta: float = 1.0,
-    l1: float = 2.0,
+    l1: float = 20.0,
     l2: float = 1.0,
     passes: int = 3,
 ) -> ToxicityModel:
