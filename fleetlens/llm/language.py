@@ -24,7 +24,7 @@ from fleetlens.llm.text import slices, utf8
 #: n-grams are hashed into this many dimensions.
 DIMENSIONS = 1 << 12
 #: Centroids are fitted on at most this many documents of each language.
-ROWS_PER_LANGUAGE = 2000
+ROWS_PER_LANGUAGE = 1000
 TRAINING_BYTES = 65536
 UNDETERMINED = "und"
 #: Texts whose vectors are held in memory at a time.

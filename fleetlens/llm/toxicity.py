@@ -21,8 +21,8 @@ from fleetlens.llm.text import slices, tokens, utf8
 #: Features are hashed into this many bits.
 HASH_BITS = 20
 #: The model is fitted on at most this many labelled documents, of at most this many bytes each.
-TRAINING_ROWS = 8000
-TRAINING_BYTES = 32768
+TRAINING_ROWS = 6000
+TRAINING_BYTES = 16384
 
 
 class ToxicityModel(NamedTuple):
@@ -64,7 +64,7 @@ def fit_ftrl(
     order = np.random.default_rng(7)
     for _ in range(passes):
         for i in order.permutation(len(examples)):
-            at = np.append(examples[i], bias)
+            at = np.append(examples[i].astype(np.int64), bias)
             w = weights(at)
             error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[i]
             z[at] += error - (np.sqrt(n[at] + error**2) - np.sqrt(n[at])) / alpha * w
@@ -91,17 +91,17 @@ def score_texts(texts: list[bytes], model: ToxicityModel) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, target: str = "toxic", rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit on a bounded sample of the labelled documents that aren't held out."""
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("binary")
     def distinct_features(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(hashed_features([t])[0]) for t in texts])
+        return pd.Series([np.unique(hashed_features([t])[0]).astype("<u4").tobytes() for t in texts])
 
     sample = (
         training_rows(docs, labels, target, rows, TRAINING_BYTES)
         .select("doc_id", "label", distinct_features(utf8("text")).alias("features"))
-        .toPandas()
-        .sort_values("doc_id")
+        .toArrow()
+        .sort_by("doc_id")
     )
-    return fit_ftrl([np.asarray(x, np.int64) for x in sample["features"]], sample["label"].tolist())
+    return fit_ftrl([np.frombuffer(x.as_buffer(), "<u4") for x in sample["features"]], sample["label"].to_pylist())
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
