@@ -211,13 +211,14 @@ def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def analytics_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The analytics job over the raw CSV delivery: status per written output."""
+    """The analytics job over the raw CSV delivery: status per written output. Fails after
+    all outputs were tried if one of them failed."""
     from fleetlens.plans import jobs
-    from fleetlens.session import new_work_dir
+    from fleetlens.session import result_dir
     from fleetlens.sources import csv_delivery
 
     raw = csv_delivery.typed_records(tables.registration_files(spark, folder))
-    return jobs.run_analytics(raw, new_work_dir(spark, "analytics"))
+    return jobs.run_analytics(raw, result_dir(spark, "analytics"), raise_on_failure=True)
 
 
 def validation_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,10 +246,10 @@ def report_run(spark: SparkSession, folder: str) -> DataFrame:
 def partitioned_make_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-make totals of the top three states, stored with one folder per state, read back."""
     from fleetlens.plans import jobs
-    from fleetlens.session import new_work_dir
+    from fleetlens.session import result_dir
 
     return jobs.write_make_totals_by_state(
-        _supported(spark, folder).rows, new_work_dir(spark, "make_totals_by_state")
+        _supported(spark, folder).rows, result_dir(spark, "make_totals_by_state")
     )
 
 
@@ -401,7 +402,7 @@ def location_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_models(spark: SparkSession, folder: str) -> DataFrame:
     """Models holding at least 1% of the registered vehicles, found in one pass."""
-    from fleetlens.operators.sketches import heavy_hitters
+    from fleetlens.operators.ranking import heavy_hitters
 
     out = heavy_hitters(tables.registrations(spark, folder), "model", support=0.01, tolerance=0.005)
     return out.withColumnRenamed("n_approx", "n_vehicles_approx")

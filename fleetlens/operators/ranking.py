@@ -77,3 +77,19 @@ def exclude_pairs(df: DataFrame, cols: Sequence[str], pairs: Sequence[Sequence])
 def share(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double, null when ``whole`` is 0 or null."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def heavy_hitters(df: DataFrame, column: str, support: float, tolerance: float) -> DataFrame:
+    """``column, n_approx``: the values that make up at least ``support`` of the non-null values,
+    and none below ``support - tolerance``, in one pass with counts within ``tolerance / 2``.
+
+    The sketch's error is at most 3.5 / (4/3 of the tracked items) of all values."""
+    tracked = int(16 / tolerance)
+    wanted = int(1 / (support - tolerance)) + 1
+    found = df.agg(
+        F.expr(f"approx_top_k(`{column}`, {wanted}, {tracked})").alias("top"), F.count(column).alias("total")
+    )
+    listed = found.select("total", F.inline("top"))
+    return listed.where((F.col("count") >= (support - tolerance / 2) * F.col("total")) & F.col("item").isNotNull()).select(
+        F.col("item").alias(column), F.col("count").cast("double").alias("n_approx")
+    )

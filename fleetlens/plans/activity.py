@@ -26,13 +26,11 @@ def dedup(activity: DataFrame) -> DataFrame:
     return activity.dropDuplicates(["activity_id"])
 
 
-def typed(activity: DataFrame) -> DataFrame:
-    """Deduplicated activities with the canonical type in ``txn_type``."""
-    return dedup(activity).withColumn("txn_type", canonical_type(F.col("transaction_type")))
-
-
 def of_types(activity: DataFrame, *types: str) -> DataFrame:
-    return typed(activity).where(F.col("txn_type").isin(list(types)))
+    """Deduplicated activities of some types, the canonical type in ``txn_type``. Copies agree in
+    their type, so only the wanted rows are shuffled to find them."""
+    typed = activity.withColumn("txn_type", canonical_type(F.col("transaction_type")))
+    return dedup(typed.where(F.col("txn_type").isin(list(types))))
 
 
 def rolling_7day_registrations(activity: DataFrame) -> DataFrame:
@@ -122,7 +120,7 @@ def registration_lapses(activity: DataFrame, min_gap_days: int = 400) -> DataFra
 def orphan_activity(activity: DataFrame, registry: DataFrame) -> DataFrame:
     """Activities whose vehicle id does not occur in the registry extract."""
     known = registry.select("dol_vehicle_id").distinct()
-    return dedup(activity).join(known, "dol_vehicle_id", "left_anti").select(
+    return dedup(activity.join(known, "dol_vehicle_id", "left_anti")).select(
         "activity_id", "dol_vehicle_id", "transaction_type", "transaction_time"
     )
 
@@ -160,7 +158,7 @@ def vehicle_latest_activity(activity: DataFrame) -> DataFrame:
 
 
 def _sales(activity: DataFrame, *types: str) -> DataFrame:
-    return of_types(activity, *types).where(F.col("sale_price") > 0)
+    return of_types(activity.where(F.col("sale_price") > 0), *types)
 
 
 def used_price_by_make_year(activity: DataFrame) -> DataFrame:

@@ -123,7 +123,8 @@ def run_analytics(
     as it is written. ``fail_outputs`` names outputs to fail on purpose (for drills of the
     failure path). ``preview_rows`` > 0 prints that many rows of each stored result, read back
     from storage so the preview costs no recomputation. The analyses are independent, so up to
-    ``parallel`` of them run as concurrent Spark jobs. Returns one status row per output."""
+    ``parallel`` of them run as concurrent Spark jobs. Returns one status row per output, also
+    stored as ``run_status``; with ``raise_on_failure`` a run with failed outputs then raises."""
     spark = raw.sparkSession
     outcomes: list[Outcome] = []
     vehicles_path = f"{out_dir}/canonical_vehicles"
@@ -156,6 +157,7 @@ def run_analytics(
     ))
     outcomes += _attempt_all(tasks, parallel)
     status = _status_table(spark, outcomes)
+    write_table(status.coalesce(1), f"{out_dir}/run_status")
     if raise_on_failure and any(o.status != "ok" for o in outcomes):
         raise RunFailed(", ".join(o.name for o in outcomes if o.status != "ok"))
     return status

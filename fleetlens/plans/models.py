@@ -138,7 +138,7 @@ def fit_price_model(train: DataFrame, reg: float = 0.1) -> PipelineModel:
         ),
         LinearRegression(
             featuresCol="_features", labelCol="_label", predictionCol="_prediction",
-            regParam=reg, elasticNetParam=0.0, standardization=True, solver="normal",
+            regParam=reg, elasticNetParam=0.0, standardization=True, solver="auto",
         ),
     ]
     data = _price_features(train).withColumn("_label", F.col("sale_price").cast("double"))

@@ -13,8 +13,10 @@ for ``not_null``, where it counts all rows. Bounds are inclusive and a null boun
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,14 +24,14 @@ from pyspark.sql import types as T
 from fleetlens import schema
 from fleetlens.functions.parsing import parse_integer
 
+log = logging.getLogger(__name__)
+
 KINDS = ("row_count", "column_set", "not_null", "length", "regex", "type", "in_set", "between", "unique_share")
 VALUE_KINDS = ("not_null", "length", "regex", "in_set", "between")
 
 # Type names a type rule can require, and the Spark type each one means.
 TYPE_NAMES = {"str": T.StringType(), "int64": T.LongType()}
 
-# A rule suite is configuration: it is collected to the driver to build the plan, with a bound.
-MAX_RULES = 10_000
 
 @dataclass(frozen=True)
 class Rule:
@@ -67,10 +69,7 @@ def load_rules(rules_df: DataFrame, kinds: tuple[str, ...] | None = None) -> lis
     """The rules of a suite table, in rule_id order, optionally only those of ``kinds``."""
     if kinds is not None:
         rules_df = rules_df.where(F.col("kind").isin(list(kinds)))
-    rows = rules_df.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a rule suite holds at most {MAX_RULES} rules")
-    return sorted((Rule.from_row(r) for r in rows), key=lambda r: r.rule_id)
+    return sorted((Rule.from_row(r) for r in rules_df.collect()), key=lambda r: r.rule_id)
 
 
 @dataclass
@@ -128,6 +127,19 @@ def _mapped_names(columns: list[str]) -> list[str]:
     return [schema.HEADER_OF.get(c, c) for c in columns]
 
 
+def _usable(table: Table, rule: Rule) -> bool:
+    """Whether a column rule can be evaluated: its column exists and its pattern is valid."""
+    if not table.has(rule.column_name):
+        return False
+    if rule.kind == "regex":
+        try:
+            table.df.sparkSession.sql("SELECT '' RLIKE :pattern", args={"pattern": rule.pattern or ""}).collect()
+        except PySparkException as error:
+            log.warning("rule %s has an invalid pattern: %s", rule.rule_id, error.getCondition())
+            return False
+    return True
+
+
 def _violation(table: Table, rule: Rule) -> Column | None:
     """Per-row test: true when a row breaks a value rule; None for non-row rules."""
     c = rule.column_name
@@ -142,8 +154,9 @@ def _violation(table: Table, rule: Rule) -> Column | None:
         v = table.value(c).cast("string")
         return v.isNotNull() & ~v.isin(list(rule.allowed or ()))
     if rule.kind == "between":
-        v = table.value(c).cast("double")
-        return table.unreadable(c) | (v.isNotNull() & ~_bounds(v, rule.min_value, rule.max_value))
+        v = table.value(c).try_cast("double")
+        outside = v.isNull() | ~_bounds(v, rule.min_value, rule.max_value)
+        return table.unreadable(c) | (table.value(c).isNotNull() & outside)
     return None
 
 
@@ -205,7 +218,7 @@ def _rule_parts(table: Table, rule: Rule, i: int) -> tuple[list[Column], str] |
         return [F.count(F.lit(1)).alias(c)], _sql_row(rule, c, "NULL", f"CAST({c} AS DOUBLE)", bounds)
     if kind == "column_set":
         return None
-    if kind not in KINDS or not table.has(col):
+    if kind not in KINDS or not _usable(table, rule):
         return [], _sql_row(rule, "0", "NULL", "NULL", "FALSE")
     if kind == "not_null":
         aggs = [F.count(F.lit(1)).alias(c), F.count_if(table.raw(col).isNull()).alias(u)]
@@ -248,7 +261,9 @@ def _column_set_row(spark: SparkSession, table: Table, rule: Rule) -> DataFrame:
 
 
 def evaluate(table: Table, rules: list[Rule]) -> DataFrame:
-    """One result row per rule (``schema.RULE_RESULT_SCHEMA``), all row rules in one scan.
+    """One result row per rule (``schema.RULE_RESULT_SCHEMA``), in one scan but for uniqueness
+    rules: each of those shuffles its column's distinct values, and nothing else with them. A rule
+    that can't be evaluated fails; it never stops the others.
 
     The rules' counters are the aggregates of a single ``agg``; the result rows are then built
     from that one-row result by a single SQL expression, which keeps the plan small to build
@@ -262,6 +277,9 @@ def evaluate(table: Table, rules: list[Rule]) -> DataFrame:
         if built is None:
             parts.append(_column_set_row(spark, table, rule))
             continue
+        if rule.kind == "unique_share" and built[0]:
+            parts.append(table.df.agg(*built[0]).select(F.expr(f"inline(array({built[1]}))")))
+            continue
         aggs.extend(built[0])
         rows.append(built[1])
     if rows:
@@ -292,7 +310,7 @@ def failing_rows(table: Table, rules: list[Rule]) -> DataFrame:
     ascending order; ``mostly`` is ignored here. Rules on missing columns are skipped."""
     checks = []
     for r in sorted(rules, key=lambda r: r.rule_id):
-        if r.kind in VALUE_KINDS and table.has(r.column_name):
+        if r.kind in VALUE_KINDS and _usable(table, r):
             checks.append(F.when(_violation(table, r), F.lit(r.rule_id)))
     failed = F.filter(F.array(*checks), lambda x: x.isNotNull()) if checks else F.array().cast("array<string>")
     return table.df.withColumn("failed_rules", failed)

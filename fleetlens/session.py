@@ -89,6 +89,13 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def result_dir(spark: SparkSession, label: str) -> str:
+    """The folder where a job's stored results lie, the same on every run, so that a new run
+    replaces the last one's."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/results/{label}"
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder path below the shared folder, unique to this call."""
     base = shared_dir(spark)

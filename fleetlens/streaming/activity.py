@@ -4,10 +4,9 @@ Both read the transaction stream as it arrives (in ``received_at`` order) and su
 restarts through their checkpoint folders: Spark's state store keeps what was already seen
 and the checkpoint's offset and commit logs make every micro-batch count exactly once.
 
-Repeated deliveries are identical rows, so they share ``received_at``; deduplicating on
-(activity_id, received_at) under a watermark on ``received_at`` therefore bounds the dedup
-state to the watermark delay while still dropping every copy. The watermark only needs to
-cover how far arrival order can be out of ``received_at`` order between micro-batches.
+A first delivery may come arbitrarily late, so the ids already seen are kept for good and no
+watermark drops anything. They lie in a RocksDB state store, on the executors' disks, and grow by
+one id per transaction.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from fleetlens.functions.activity import MICROS_PER_DAY, canonical_type, utc_dat
 from fleetlens.sources.sinks import write_table
 from fleetlens.sources.tables import read_optional
 
-DEFAULT_DELAY = "1 day"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,20 +31,21 @@ def read_stream(spark: SparkSession, source_dir: str, files_per_batch: int | Non
     return reader.parquet(source_dir)
 
 
-def deduplicated(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """The stream with repeated deliveries dropped, state bounded by the watermark."""
-    return stream.withWatermark("received_at", delay).dropDuplicates(["activity_id", "received_at"])
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Each activity at its first delivery, however late that is. Sets the session's state store."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    return stream.dropDuplicates(["activity_id"])
 
 
 def start_history_ingest(
-    stream: DataFrame, history_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY, available_now: bool = True
+    stream: DataFrame, history_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Append each new activity once to the Parquet history at ``history_dir``.
 
     The file sink writes a metadata log next to the data, so readers of ``history_dir`` see
     exactly the files of committed micro-batches, even after a crash mid-batch."""
     writer = (
-        deduplicated(stream, delay)
+        deduplicated(stream)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
@@ -66,13 +66,13 @@ COUNTS_SCHEMA = (
 )
 
 
-def classified(stream: DataFrame, allowance_days: int = 7, delay: str = DEFAULT_DELAY) -> DataFrame:
+def classified(stream: DataFrame, allowance_days: int = 7) -> DataFrame:
     """Received activities with their UTC date, canonical type, arrival time and whether they
     arrived after the end of their date plus ``allowance_days``."""
     date = utc_date(F.col("transaction_time"))
     deadline_us = (F.unix_date(date).cast("long") + F.lit(allowance_days + 1)) * F.lit(MICROS_PER_DAY)
     return (
-        deduplicated(stream, delay)
+        deduplicated(stream)
         .where(F.col("received_at").isNotNull())
         .select(
             date.alias("activity_date"),
@@ -84,7 +84,8 @@ def classified(stream: DataFrame, allowance_days: int = 7, delay: str = DEFAULT_
 
 
 def _deadline(allowance_days: int):
-    return F.date_add("activity_date", allowance_days + 1).cast("timestamp")
+    """The end of a UTC day plus the allowance, whatever the session's time zone."""
+    return F.timestamp_micros((F.unix_date("activity_date").cast("long") + F.lit(allowance_days + 1)) * F.lit(MICROS_PER_DAY))
 
 
 def start_daily_counts(
@@ -92,7 +93,6 @@ def start_daily_counts(
     out_dir: str,
     checkpoint_dir: str,
     allowance_days: int = 7,
-    delay: str = DEFAULT_DELAY,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Maintain per (date, type) the on-time and late counts, and emit each day once its
@@ -105,7 +105,7 @@ def start_daily_counts(
     the current latest arrival, with their counts at that moment, to ``emitted/batch_id=<id>``.
     Each folder is replaced if the batch is retried, so a replay after a restart writes the
     same rows again instead of adding to them."""
-    counts = classified(stream, allowance_days, delay).groupBy("activity_date", "transaction_type").agg(
+    counts = classified(stream, allowance_days).groupBy("activity_date", "transaction_type").agg(
         F.count_if(~F.col("late")).alias("n_activities"),
         F.count_if(F.col("late")).alias("n_late"),
         F.max("received_at").alias("last_arrival"),

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from fleetlens import catalog
-from fleetlens.operators.sketches import frequent_items, heavy_hitters
+from fleetlens.operators.ranking import heavy_hitters
 from fleetlens.plans import breakdowns as B
 from fleetlens.plans import geo
 from fleetlens.plans import integrity as I
@@ -97,9 +97,6 @@ def test_heavy_hitters_bounds(spark):
             assert m not in got
     for m, v in got.items():
         assert abs(v - exact[m]) <= 0.005 * n
-    summary = frequent_items(df, "model", 10).collect()
-    assert all(r["count"] <= exact[r.item] for r in summary if r.item is not None)
-    assert [r["count"] for r in summary if r.item is None] == [n]
 
 
 def test_approx_top_models(spark, sf01):

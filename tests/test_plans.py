@@ -31,12 +31,9 @@ def test_no_python_evaluation(spark, sf01, name):
     assert not any(node in plan for node in PYTHON_NODES), name
 
 
-def test_heavy_hitters_use_arrow_batches(spark, sf01):
-    from fleetlens.operators.sketches import frequent_items
-    from fleetlens.sources import tables
-
-    plan = _plan(frequent_items(tables.registrations(spark, sf01), "model", 100))
-    assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
+def test_type_filter_comes_before_the_shuffle(spark, sf01):
+    plan = _plan(catalog.ownership_transfers_per_vehicle(spark, sf01))
+    assert plan.rindex("Filter") > plan.rindex("Exchange")
 
 
 @pytest.mark.parametrize("name,columns", [

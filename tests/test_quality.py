@@ -25,12 +25,13 @@ def test_suite_and_summary(spark, sf01):
     assert_same(catalog.dq_summary(spark, sf01), sf01, Q.SUITE_SUMMARY_SQL)
 
 
-def test_suite_is_one_scan(spark, sf01):
+def test_suite_is_one_scan_and_one_of_the_unique_column(spark, sf01):
     from fleetlens.sources import tables
 
     df = Q.evaluate(Q.Table(tables.registrations(spark, sf01)), Q.load_rules(tables.quality_rules(spark, sf01)))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 1
+    assert plan.count("FileScan parquet") == 2
+    assert plan.count("ReadSchema: struct<dol_vehicle_id:bigint>") == 1
 
 
 def _rule(**kw):
