@@ -420,3 +420,18 @@ def resale_price_model(spark: SparkSession, folder: str) -> DataFrame:
     from fleetlens.plans import models
 
     return models.resale_price_estimates(_activity(spark, folder))
+
+
+def vin_prefix_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct models that each VIN prefix covers."""
+    from fleetlens.plans import integrity
+
+    return integrity.vin_prefix_models(tables.registrations(spark, folder))
+
+
+def registration_lag_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Median days until a vehicle's transactions show up in a registry extract, per county."""
+    from fleetlens.plans import activity
+
+    listings = tables.read_table(spark, folder, "registry_listings")
+    return activity.registration_lag_by_county(tables.registration_activity(spark, folder), listings)

@@ -125,6 +125,17 @@ def orphan_activity(activity: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def registration_lag_by_county(activity: DataFrame, listings: DataFrame) -> DataFrame:
+    """Median days from a vehicle's first transaction to its first listing in a registry extract,
+    by the county of that listing. Vehicles listed before their first transaction are left out."""
+    started = activity.groupBy("dol_vehicle_id").agg(utc_date(F.min("transaction_time")).alias("start"))
+    first = F.min(F.struct("extract_date", (-F.col("listing_id")).alias("newest"), "county")).alias("first")
+    listed = listings.groupBy("dol_vehicle_id").agg(first).select("dol_vehicle_id", "first.extract_date", "first.county")
+    lags = started.join(listed, "dol_vehicle_id").withColumn("lag", F.date_diff("extract_date", "start")).where("lag >= 0")
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").cast("int")
+    return lags.groupBy("county").agg(F.count(F.lit(1)).alias("n_vehicles"), median.alias("median_days"))
+
+
 def late_arrival_report(activity: DataFrame, late_after_days: int = 7) -> DataFrame:
     delay_us = F.unix_micros("received_at") - F.unix_micros("transaction_time")
     return (

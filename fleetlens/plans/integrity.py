@@ -54,6 +54,14 @@ def eligibility_consistency(registrations: DataFrame) -> DataFrame:
     )
 
 
+def vin_prefix_models(registrations: DataFrame) -> DataFrame:
+    """The distinct models of each VIN prefix, in text order, and its vehicles. Counting by prefix
+    and model first keeps a common prefix to a row per model."""
+    counts = registrations.groupBy("vin", "model").agg(F.count(F.lit(1)).alias("n"))
+    listed = counts.groupBy("vin").agg(F.array_sort(F.collect_list("model")).alias("models"), F.sum("n").alias("n_vehicles"))
+    return listed.select("vin", F.size("models").cast("long").alias("n_models"), "models", "n_vehicles")
+
+
 # DuckDB statements of the same results over the source tables.
 
 MAKE_NAME_VARIANTS_SQL = """
