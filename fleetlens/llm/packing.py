@@ -42,8 +42,23 @@ class TextTokenizer:
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
+        # Spark runs a task per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        special = self.tokenizer.get_added_tokens_decoder().items()
+        self.mark_id, self.mark = next(((i, t.content) for i, t in special if t.special and not (t.lstrip or t.rstrip)), (None, ""))
+
+    def _encoded(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece. One text with a special token between the pieces costs half as much as
+        a text for each; pieces that hold that token themselves are left to the slower way."""
+        texts = [p.decode("utf-8", "replace") for p in pieces]
+        if self.mark_id is None or any(self.mark in t for t in texts):
+            return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        ids = np.array(self.tokenizer.encode(self.mark.join(texts), add_special_tokens=False).ids, "<u4")
+        cuts = np.flatnonzero(ids == self.mark_id).tolist()
+        data = ids.tobytes()
+        return [data[4 * a : 4 * b] for a, b in zip([0, *(c + 1 for c in cuts)], [*cuts, len(ids)])]
 
     def ids(self, texts: list[bytes]) -> list[np.ndarray]:
         pieces = [text.split() for text in texts]
@@ -51,8 +66,8 @@ class TextTokenizer:
         if len(self.known) + len(new) > _REMEMBERED:
             self.known = {}
             new = list(set().union(*pieces))
-        found = self.tokenizer.encode_batch([p.decode("utf-8", "replace") for p in new], add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, found))
+        if new:
+            self.known.update(zip(new, self._encoded(new), strict=True))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), "<u4") for p in pieces]
 
 
