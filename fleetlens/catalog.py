@@ -435,3 +435,35 @@ def registration_lag_by_county(spark: SparkSession, folder: str) -> DataFrame:
 
     listings = tables.read_table(spark, folder, "registry_listings")
     return activity.registration_lag_by_county(tables.registration_activity(spark, folder), listings)
+
+
+def registry_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every vehicle with its period of validity, stored as a table and read back."""
+    from fleetlens.plans import history
+    from fleetlens.session import result_dir
+    from fleetlens.sources.sinks import write_table
+
+    path = result_dir(spark, "registry_history")
+    write_table(history.registry_history(tables.registrations(spark, folder), tables.registration_updates(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def county_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles that moved from one county to another, according to the change feed."""
+    from fleetlens.plans import history
+
+    return history.county_moves(tables.registrations(spark, folder), tables.registration_updates(spark, folder))
+
+
+def inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Column types that the raw CSV delivery suggests, against the declared ones."""
+    from fleetlens.sources import csv_delivery
+
+    return csv_delivery.inferred_schema(tables.registration_files(spark, folder))
+
+
+def adoption_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly new registrations per county, forecast for the latest and the coming year."""
+    from fleetlens.plans import forecast
+
+    return forecast.adoption_forecast(_activity(spark, folder))

@@ -77,3 +77,18 @@ def sessions(
     return labelled.groupBy(key, "session_start").agg(
         F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n_activities")
     )
+
+
+def with_next(
+    df: DataFrame, key: str, ts: str, entry: Column, out: str = "next", bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """``df`` with ``out``: the ``entry`` of the row after each row of the key (null for the last).
+
+    ``entry`` is a struct that begins with ``ts`` and puts the key's rows in order."""
+    b = "_bucket"
+    inside = df.withColumn(b, _bucket(ts, bucket_seconds)).withColumn("_entry", entry)
+    inside = inside.withColumn("_next_in", F.lead("_entry").over(Window.partitionBy(key, b).orderBy("_entry")))
+    first = inside.groupBy(key, b).agg(F.min("_entry").alias("_first"))
+    after = first.select(key, b, F.lead("_first").over(Window.partitionBy(key).orderBy(b)).alias("_next_bucket"))
+    joined = inside.join(after, [key, b], "inner")
+    return joined.withColumn(out, F.coalesce("_next_in", "_next_bucket")).drop(b, "_entry", "_next_in", "_next_bucket")

@@ -199,3 +199,32 @@ def typed_records(lines: DataFrame) -> DataFrame:
 def header_sets(lines: DataFrame) -> DataFrame:
     """One row per file with the header names it delivered."""
     return split_delivery(lines).headers.select("file_name", "headers")
+
+
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+
+
+def inferred_schema(lines: DataFrame) -> DataFrame:
+    """Per registry column the narrowest type that all its delivered fields read as, and how many
+    fields a load with the declared types turns into null. Empty fields don't count."""
+    facts = []
+    for name in schema.REGISTRY_COLUMNS:
+        text, declared = F.col(name), schema.TYPE_OF[name]
+        is_number = isinstance(declared, (T.IntegerType, T.LongType))
+        facts.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(declared.simpleString()).alias("declared_type"),
+                F.count(text).alias("n_values"),
+                F.count(parse_integer(text, T.IntegerType())).alias("ints"),
+                F.count(parse_integer(text, T.LongType())).alias("bigints"),
+                F.count_if(F.trim(text).rlike(DECIMAL_TEXT)).alias("doubles"),
+                F.count(parse_integer(text, declared) if is_number else text).alias("readable"),
+            )
+        )
+    inferred = F.when(F.col("n_values") == 0, "string")
+    for count, dtype in (("ints", "int"), ("bigints", "bigint"), ("doubles", "double")):
+        inferred = inferred.when(F.col(count) == F.col("n_values"), dtype)
+    return text_records(lines).agg(F.array(*facts).alias("facts")).select(F.inline("facts")).select(
+        "column_name", "declared_type", inferred.otherwise("string").alias("inferred_type"), "n_values", (F.col("n_values") - F.col("readable")).alias("n_unreadable")
+    )
