@@ -467,3 +467,12 @@ def adoption_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from fleetlens.plans import forecast
 
     return forecast.adoption_forecast(_activity(spark, folder))
+
+
+def delivery_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation, analyses and reports of the raw CSV delivery in one job: status per output."""
+    from fleetlens.plans import jobs
+    from fleetlens.session import result_dir
+
+    lines, rules = tables.registration_files(spark, folder), tables.quality_rules(spark, folder)
+    return jobs.run_delivery(lines, rules, result_dir(spark, "delivery"))

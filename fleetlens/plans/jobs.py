@@ -177,16 +177,18 @@ REPORTS = [
 ]
 
 
-def run_reports(spark: SparkSession, results_dir: str, out_dir: str, parallel: int = 8) -> DataFrame:
+def run_reports(
+    spark: SparkSession, results_dir: str, out_dir: str, parallel: int = 8, without: frozenset[str] = frozenset()
+) -> DataFrame:
     """Build every report from the stored analysis results below ``results_dir``.
 
-    A report whose input is missing or empty is skipped with a warning; a failing report does
-    not stop the others. Up to ``parallel`` reports run as concurrent Spark jobs. Returns
+    A report whose input is missing, empty or named in ``without`` is skipped with a warning; a
+    failing report does not stop the others. Up to ``parallel`` reports run as concurrent Spark jobs. Returns
     ``report_name, row_count, status`` in report order."""
     outcomes: dict[str, Outcome] = {}
     tasks = []
     for name, source, fn in REPORTS:
-        df = read_optional(spark, f"{results_dir}/{source}")
+        df = None if source in without else read_optional(spark, f"{results_dir}/{source}")
         if df is None or df.isEmpty():
             log.warning("report %s skipped: input %s is missing or empty", name, source)
             outcomes[name] = Outcome(name, None, "skipped")
@@ -221,6 +223,31 @@ def run_validation(
     return results
 
 
+def run_delivery(lines: DataFrame, rules: DataFrame, out_dir: str) -> DataFrame:
+    """Validate a raw delivery, run the analyses on it and build the reports, all below ``out_dir``.
+
+    Returns ``stage, output_name, row_count, status``, also stored as ``run_status``. Failed rules
+    don't fail the run; a failed output does, once all others were tried and the statuses are
+    stored. Reports never use results that an earlier run left in the folder."""
+    spark = lines.sparkSession
+    checks: list[Outcome] = []
+    _attempt("rule_results", lambda: run_validation(lines, rules, f"{out_dir}/validation").count(), checks)
+    if checks[0].status == "ok":
+        _attempt("rule_summary", lambda: spark.read.parquet(f"{out_dir}/validation/summary").count(), checks)
+    else:
+        checks.append(Outcome("rule_summary", None, "failed"))
+    analyses = run_analytics(csv_delivery.typed_records(lines), f"{out_dir}/analytics").collect()
+    failed = frozenset(r["output_name"] for r in analyses if r["status"] != "ok")
+    reports = run_reports(spark, f"{out_dir}/analytics", f"{out_dir}/reports", without=failed).collect()
+    rows = [("validation", o.name, o.row_count, o.status) for o in checks]
+    rows += [("analytics", *r) for r in analyses] + [("reports", *r) for r in reports]
+    status = spark.createDataFrame(rows, "stage string, output_name string, row_count long, status string")
+    write_table(status.coalesce(1), f"{out_dir}/run_status")
+    if broken := [name for _, name, _, state in rows if state == "failed"]:
+        raise RunFailed(", ".join(broken))
+    return status
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column in table order: position, name, type, row count and non-null count,
     all counts in one aggregation."""
