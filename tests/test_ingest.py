@@ -321,6 +321,28 @@ def test_validation_run_matches_brute_force(spark, sf01):
     assert got == want
 
 
+def test_large_csv_file_is_read_by_several_tasks(spark):
+    from fleetlens.sources.csv_files import delivery_lines
+
+    folder = tempfile.mkdtemp(prefix="delivery-large-")
+    # Made-up lines of different lengths, some empty.
+    written = {name: [name * (i * 7 % 90) for i in range(count)] for name, count in (("a", 4000), ("b", 9), ("c", 2500))}
+    for name, lines in written.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = delivery_lines(spark, folder)
+        tasks = got.where("file_name = 'a'").select(F.spark_partition_id()).distinct().count()
+        rows = sorted(tuple(r) for r in got.collect())
+        only_b = sorted(r.line_no for r in got.where("file_name = 'b'").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 3 and only_b == list(range(1, 10))
+    assert rows == sorted((name, i, line) for name, lines in written.items() for i, line in enumerate(lines, 1))
+
+
 def test_delivery_files_with_crlf_and_no_final_break(spark):
     from fleetlens.sources.csv_files import delivery_lines
 
