@@ -112,9 +112,10 @@ def quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
-# Position given to a column missing from a file's header: beyond any record, so that looking
-# it up gives null.
-_MISSING = 1_000_000
+def _positions():
+    """Where each registry column stands in a file's header; null if it is missing there."""
+    places = [F.array_position("headers", schema.HEADER_OF[n]).cast("int") for n in schema.REGISTRY_COLUMNS]
+    return F.array(*(F.when(place > 0, place) for place in places))
 
 
 def _bound_fields(lines: DataFrame) -> DataFrame:
@@ -125,15 +126,7 @@ def _bound_fields(lines: DataFrame) -> DataFrame:
     array indexing, which stays inside generated code; the field array itself is computed once
     per record."""
     d = split_delivery(lines)
-    positions = F.array(
-        *[
-            F.when(F.array_position(F.col("headers"), schema.HEADER_OF[n]) > 0,
-                   F.array_position(F.col("headers"), schema.HEADER_OF[n]).cast("int"))
-            .otherwise(F.lit(_MISSING))
-            for n in schema.REGISTRY_COLUMNS
-        ]
-    )
-    headers = d.headers.select("file_name", "expected_fields", positions.alias("positions"))
+    headers = d.headers.select("file_name", "expected_fields", _positions().alias("positions"))
     joined = _with_headers(d.records.drop("line"), headers).where(_same_count())
     cols = [
         empty_to_null(unquote(F.try_element_at(F.col("fields"), F.col("positions")[i]))).alias(n)
@@ -148,15 +141,7 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     (kept for malformed lines only) and ``ok``. One parse serves both the typed rows and the
     quarantine."""
     d = split_delivery(lines)
-    positions = F.array(
-        *[
-            F.when(F.array_position(F.col("headers"), schema.HEADER_OF[n]) > 0,
-                   F.array_position(F.col("headers"), schema.HEADER_OF[n]).cast("int"))
-            .otherwise(F.lit(_MISSING))
-            for n in schema.REGISTRY_COLUMNS
-        ]
-    )
-    headers = d.headers.select("file_name", "expected_fields", positions.alias("positions"))
+    headers = d.headers.select("file_name", "expected_fields", _positions().alias("positions"))
     joined = _with_headers(d.records, headers).withColumn("ok", _same_count())
     cols = []
     for i, n in enumerate(schema.REGISTRY_COLUMNS):
