@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.staging import stage
+from fleetlens.llm.staging import ROW, numbered, stage
 from fleetlens.llm.text import utf8
 
 SEED = 42
@@ -110,6 +110,12 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group, with all its columns."""
-    kept = near_duplicates(docs, words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of every group, with all its columns: the one with the smallest doc_id.
+
+    Rows that repeat a doc_id are documents of their own, and so are rows without one, which come last.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), words, max_bits).withColumnRenamed("doc_id", ROW)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(kept.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)

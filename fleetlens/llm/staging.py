@@ -5,10 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.session import shared_dir
 
 
+#: Column that tells the rows of a numbered table apart.
+ROW = "_row"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """URI of a fresh folder below ``spark.checkpoint.dir``, not yet created."""
     return f"{shared_dir(spark)}/staged/{label}-{uuid.uuid4().hex[:12]}"
@@ -23,3 +28,8 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df``, stored with a number of its own for every row in the column ``ROW``."""
+    return stage(df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
