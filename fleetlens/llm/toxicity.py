@@ -21,8 +21,8 @@ from fleetlens.llm.text import slices, tokens, utf8
 #: Features are hashed into this many bits.
 HASH_BITS = 20
 #: The model is fitted on at most this many labelled documents, of at most this many bytes each.
-TRAINING_ROWS = 6000
-TRAINING_BYTES = 16384
+TRAINING_ROWS = 8000
+TRAINING_BYTES = 32768
 
 
 class ToxicityModel(NamedTuple):
@@ -49,7 +49,7 @@ def fit_ftrl(
     labels: list[int],
     alpha: float = 1.0,
     beta: float = 1.0,
-    l1: float = 20.0,
+    l1: float = 10.0,
     l2: float = 1.0,
     passes: int = 3,
 ) -> ToxicityModel:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,13 @@ def test_toxicity_on_held_out_documents(spark):
     assert scored.columns == docs.columns and scored.where("score between 0 and 1").count() == docs.count()
 
 
+def test_rare_toxic_words_get_a_weight():
+    """A word of five toxic texts among fifty counts."""
+    examples = [np.array([i + 100, 7] if i < 5 else [i + 100]) for i in range(50)]
+    model = toxicity.fit_ftrl(examples, [int(i < 5) for i in range(50)])
+    assert model.features.tolist() == [7] and model.weights[0] > 0
+
+
 def test_quality_on_held_out_documents(spark):
     docs, labels = corpus(spark)
     scored = quality.with_quality(docs, *quality.train(docs, labels), "score")
