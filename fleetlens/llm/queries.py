@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import chat, decontamination, language, lines, neighbours, packing, quality, simhash, toxicity, warc
+from fleetlens.llm import chat, decontamination, language, lines, neighbours, packing, prefixes, quality, simhash, toxicity, warc, whitening
 from fleetlens.llm.labelled import held_out
 from fleetlens.llm.staging import new_folder
 from fleetlens.sources.tables import read_table
@@ -74,3 +76,34 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that repeats an earlier one of the corpus, with the one that stays."""
     return lines.repeated_lines(read_table(spark, folder, "documents"))
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations and what storing it once saves."""
+    return prefixes.prefix_tree(turns, conversations).withColumnRenamed("saved_bytes", "saved_tokens")
+
+
+def whitened_components(vectors: DataFrame) -> DataFrame:
+    """A row for each vector (``vec_id, x``, whole numbers) and component, with the vector's deviation from
+    the mean: ``n`` times its squared distance, in whole numbers, null beyond a long."""
+    model, error = whitening.fit(vectors, "x")
+    sums = model.sums.astype("int64")
+
+    @F.pandas_udf("long")
+    def deviation(points: pd.Series) -> pd.Series:
+        apart = model.count * np.vstack(points.to_list()) - sums if len(points) else np.zeros((0, 0), "int64")
+        fits = (apart.astype(float) ** 2).sum(1) < 9.2e18
+        return pd.Series(np.where(fits, (apart * apart).sum(1), 0), dtype="Int64").mask(~fits)
+
+    rows = whitening.with_whitened(vectors, model, "x").withColumn("deviation", deviation("x"))
+    shares = F.array(*(F.lit(float(v / model.total)) for v in model.variances)).cast("array<double>")
+    placed = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return placed.select(
+        "vec_id",
+        (F.col("at") + 1).cast("int").alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
