@@ -247,10 +247,11 @@ def partitioned_make_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per-make totals of the top three states, stored with one folder per state, read back."""
     from fleetlens.plans import jobs
     from fleetlens.session import result_dir
+    from fleetlens.sources.sinks import write_version
 
-    return jobs.write_make_totals_by_state(
-        _supported(spark, folder).rows, result_dir(spark, "make_totals_by_state")
-    )
+    rows = _supported(spark, folder).rows
+    path = write_version(spark, result_dir(spark, "make_totals_by_state"), lambda p: jobs.write_make_totals_by_state(rows, p))
+    return jobs.read_make_totals_by_state(spark, path)
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,10 +442,10 @@ def registry_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every vehicle with its period of validity, stored as a table and read back."""
     from fleetlens.plans import history
     from fleetlens.session import result_dir
-    from fleetlens.sources.sinks import write_table
+    from fleetlens.sources.sinks import write_table, write_version
 
-    path = result_dir(spark, "registry_history")
-    write_table(history.registry_history(tables.registrations(spark, folder), tables.registration_updates(spark, folder)), path)
+    versions = history.registry_history(tables.registrations(spark, folder), tables.registration_updates(spark, folder))
+    path = write_version(spark, result_dir(spark, "registry_history"), lambda p: write_table(versions, p))
     return spark.read.parquet(path)
 
 
@@ -476,3 +477,45 @@ def delivery_run(spark: SparkSession, folder: str) -> DataFrame:
 
     lines, rules = tables.registration_files(spark, folder), tables.quality_rules(spark, folder)
     return jobs.run_delivery(lines, rules, result_dir(spark, "delivery"))
+
+
+def _listings(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_table(spark, folder, "registry_listings")
+
+
+def sale_counties(spark: SparkSession, folder: str) -> DataFrame:
+    """For each title sale, the county where the registry had last listed the vehicle."""
+    from fleetlens.plans import timelines
+
+    return timelines.sale_counties(_activity(spark, folder), _listings(spark, folder))
+
+
+def registered_vehicles_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles with a valid registration per county and day."""
+    from fleetlens.plans import timelines
+
+    return timelines.registered_vehicles_by_day(_activity(spark, folder))
+
+
+def odometer_rollbacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles whose odometer readings fall, with the fewest readings that must be wrong."""
+    from fleetlens.plans import timelines
+
+    return timelines.odometer_rollbacks(_activity(spark, folder))
+
+
+def vin_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The complete VIN prefixes that each one with a missing character could have been."""
+    from fleetlens.plans import integrity
+
+    return integrity.vin_repairs(tables.registrations(spark, folder))
+
+
+def shared_vehicles_by_county_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many vehicles each two counties have shared, from stored monthly summaries."""
+    from fleetlens.plans import sharing
+    from fleetlens.session import new_work_dir
+
+    summaries = new_work_dir(spark, "county_vehicles")
+    sharing.add_listings(_listings(spark, folder), summaries)
+    return sharing.shared_vehicles(spark, summaries)

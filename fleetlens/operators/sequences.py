@@ -92,3 +92,55 @@ def with_next(
     after = first.select(key, b, F.lead("_first").over(Window.partitionBy(key).orderBy(b)).alias("_next_bucket"))
     joined = inside.join(after, [key, b], "inner")
     return joined.withColumn(out, F.coalesce("_next_in", "_next_bucket")).drop(b, "_entry", "_next_in", "_next_bucket")
+
+
+#: Frames of ``with_running``: the rows of a key that a value is taken over, seen from each row.
+BEFORE, UP_TO, FROM = "before", "up to", "from"
+
+
+def with_running(
+    df: DataFrame, key: str, bucket: Column, order: list[str], values: dict[str, tuple[str, str, Column]]
+) -> DataFrame:
+    """``df`` with running maxima or minima over each key's rows in ``order``.
+
+    ``values`` names each new column and gives ``"max"`` or ``"min"``, a frame (all rows ``BEFORE`` a row,
+    ``UP_TO`` and including it, or ``FROM`` it on) and the value; nulls are skipped. ``bucket`` is a number
+    that never falls along the order: rows are windowed per key and bucket, and only the buckets' own maxima and
+    minima are windowed per key, so a key with very many rows is split like any other. These come from the
+    windowed rows themselves, so if ``order`` and the values name all columns, the input is shuffled once."""
+    b = "_bucket"
+    pick = {"max": (F.max, F.greatest), "min": (F.min, F.least)}
+    rows = Window.partitionBy(key, b).orderBy(*order)
+    buckets = Window.partitionBy(key).orderBy(b)
+    frames = {
+        BEFORE: (rows.rowsBetween(Window.unboundedPreceding, -1), buckets.rowsBetween(Window.unboundedPreceding, -1)),
+        UP_TO: (rows.rowsBetween(Window.unboundedPreceding, 0), buckets.rowsBetween(Window.unboundedPreceding, -1)),
+        FROM: (rows.rowsBetween(0, Window.unboundedFollowing), buckets.rowsBetween(1, Window.unboundedFollowing)),
+    }
+    whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inside = df.withColumn(b, bucket).withColumns({f"_of_{name}": value for name, (_, _, value) in values.items()})
+    running = {name: pick[how][0](f"_of_{name}").over(frames[frame][0]) for name, (how, frame, _) in values.items()}
+    totals = {f"_all_{name}": pick[how][0](f"_of_{name}").over(whole) for name, (how, _, _) in values.items()}
+    windowed = inside.withColumns(running | totals | {"_number": F.row_number().over(rows)})
+    summary = windowed.where("_number = 1")
+    carried = summary.select(key, b, *(pick[how][0](f"_all_{name}").over(frames[frame][1]).alias(f"_carried_{name}") for name, (how, frame, _) in values.items()))
+    joined = windowed.join(carried, [key, b])
+    out = joined.withColumns({name: pick[how][1](F.col(name), F.col(f"_carried_{name}")) for name, (how, _, _) in values.items()})
+    return out.drop(b, "_number", *(f"{prefix}{name}" for name in values for prefix in ("_of_", "_all_", "_carried_")))
+
+
+def with_latest(
+    df: DataFrame, earlier: DataFrame, key: str, on: str, match: Column, out: str, bucket: Column
+) -> DataFrame:
+    """As-of join: ``df`` with ``out``, the greatest ``match`` of the key's rows in ``earlier`` whose ``on``
+    isn't after the row's own; null if there is none.
+
+    Both tables have ``key`` and ``on``. ``match`` is a struct over ``earlier`` that begins with ``on``; what follows
+    decides between rows with equal ones. ``bucket`` is a number that grows with ``on``. The columns of ``df``
+    must be of types that can be sorted."""
+    matches = earlier.select(key, on, match.alias("_match")).groupBy(key, on).agg(F.max("_match").alias("_match"))
+    asking = df.select(key, on, F.struct(*df.columns).alias("_row"))
+    both = asking.unionByName(matches, allowMissingColumns=True)
+    # Nulls sort first: a match goes before the rows with the same ``on``.
+    found = with_running(both, key, bucket, [on, "_row"], {out: ("max", UP_TO, F.col("_match"))})
+    return found.where("_row is not null").select("_row.*", out)

@@ -107,28 +107,20 @@ def utility_names(utility) -> "F.Column":
 
 
 def utility_vehicle_counts(vehicles: DataFrame) -> DataFrame:
-    return (
-        vehicles.where(F.col("electric_utility").isNotNull())
-        .select(F.explode(utility_names(F.col("electric_utility"))).alias("utility"))
-        .groupBy("utility")
-        .agg(F.count(F.lit(1)).alias("n_vehicles"))
-    )
+    # Few distinct lists stand for all rows: they are counted first, then split.
+    lists = vehicles.where(F.col("electric_utility").isNotNull()).groupBy("electric_utility").agg(F.count("*").alias("n"))
+    each = lists.select(F.explode(utility_names(F.col("electric_utility"))).alias("utility"), "n")
+    return each.groupBy("utility").agg(F.sum("n").alias("n_vehicles"))
 
 
 def utility_type_mix(vehicles: DataFrame) -> DataFrame:
     """Battery and plug-in hybrid vehicles per single electric utility (lists split as in
     ``utility_vehicle_counts``), with the battery share of the utility's vehicles."""
     t = F.col("ev_type")
-    counts = (
-        vehicles.where(F.col("electric_utility").isNotNull())
-        .select(F.explode(utility_names(F.col("electric_utility"))).alias("utility"), "ev_type")
-        .groupBy("utility")
-        .agg(
-            F.count(F.lit(1)).alias("n_vehicles"),
-            F.count_if(t == schema.BEV).alias("n_bev"),
-            F.count_if(t == schema.PHEV).alias("n_phev"),
-        )
-    )
+    kinds = {"n_vehicles": F.count("*"), "n_bev": F.count_if(t == schema.BEV), "n_phev": F.count_if(t == schema.PHEV)}
+    lists = vehicles.where(F.col("electric_utility").isNotNull()).groupBy("electric_utility").agg(*(c.alias(n) for n, c in kinds.items()))
+    each = lists.select(F.explode(utility_names(F.col("electric_utility"))).alias("utility"), *kinds)
+    counts = each.groupBy("utility").agg(*(F.sum(n).alias(n) for n in kinds))
     return counts.withColumn("bev_share", share(F.col("n_bev"), F.col("n_vehicles")))
 
 

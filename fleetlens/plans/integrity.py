@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fleetlens import schema
 
 
-def normal_make(make) -> "F.Column":
-    """A make without surrounding white space, upper-cased."""
-    return F.upper(F.regexp_replace(make, r"(?U)^\s+|\s+$", ""))
+def normal_text(text) -> "F.Column":
+    """A text without surrounding white space, upper-cased."""
+    return F.upper(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
 
 
 def make_name_variants(registrations: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def make_name_variants(registrations: DataFrame) -> DataFrame:
         registrations.where(F.col("make").isNotNull())
         .groupBy("make")
         .agg(F.count(F.lit(1)).alias("n_vehicles"))
-        .withColumn("make_key", normal_make(F.col("make")))
+        .withColumn("make_key", normal_text(F.col("make")))
     )
     spellings = F.count(F.lit(1)).over(Window.partitionBy("make_key"))
     return raw.withColumn("_k", spellings).where(F.col("_k") >= 2).select("make_key", "make", "n_vehicles")
@@ -62,8 +62,28 @@ def vin_prefix_models(registrations: DataFrame) -> DataFrame:
     return listed.select("vin", F.size("models").cast("long").alias("n_models"), "models", "n_vehicles")
 
 
+def vin_repairs(registrations: DataFrame, full_length: int = 10) -> DataFrame:
+    """For each VIN prefix one character short, the full ones that become it when a character is left out.
+
+    Every full prefix is listed under each of its shortened forms, so that equality finds the pairs."""
+    vins = registrations.groupBy(normal_text(F.col("vin")).alias("vin")).agg(F.count("*").alias("n"))
+    short = vins.where(F.length("vin") == full_length - 1).select(F.col("vin").alias("short_vin"), F.col("n").alias("n_short"))
+    places = F.sequence(F.lit(1), F.lit(full_length))
+    shortened = F.array_distinct(F.transform(places, lambda i: F.concat(F.substring("vin", F.lit(1), i - 1), F.substring("vin", i + 1, F.lit(full_length)))))
+    full = vins.where(F.length("vin") == full_length).select(F.col("vin").alias("full_vin"), F.col("n").alias("n_full"), F.explode(shortened).alias("short_vin"))
+    return short.join(full, "short_vin").select("short_vin", "full_vin", "n_short", "n_full")
+
+
 # DuckDB statements of the same results over the source tables.
 
+VIN_REPAIRS_SQL = """
+WITH v AS (SELECT upper(trim(vin)) AS vin, count(*) AS n FROM registrations GROUP BY 1),
+pairs AS (SELECT DISTINCT s.vin AS short_vin, f.vin AS full_vin, s.n AS n_short, f.n AS n_full
+          FROM v s, v f, generate_series(1, 10) AS g(i)
+          WHERE length(s.vin) = 9 AND length(f.vin) = 10 AND s.vin = left(f.vin, CAST(i - 1 AS BIGINT)) || substr(f.vin, CAST(i + 1 AS BIGINT)))
+SELECT short_vin, full_vin, CAST(n_short AS BIGINT) AS n_short, CAST(n_full AS BIGINT) AS n_full FROM pairs
+"""
+
 MAKE_NAME_VARIANTS_SQL = """
 WITH raw AS (SELECT make, upper(trim(make)) AS make_key, count(*) AS n FROM registrations
              WHERE make IS NOT NULL GROUP BY make)

@@ -102,9 +102,11 @@ def write_make_totals_by_state(supported: DataFrame, path: str, n: int = 3) -> D
     """Per-make totals of the top ``n`` states as one table with a folder per state; the whole
     table is replaced. Returns the table as read back from storage."""
     write_partitioned(A.make_totals_in_top_states(supported, n), path, "state")
-    return read_partitioned(supported.sparkSession, path, MAKE_TOTALS_SCHEMA).select(
-        "state", "make", "n_vehicles"
-    )
+    return read_make_totals_by_state(supported.sparkSession, path)
+
+
+def read_make_totals_by_state(spark: SparkSession, path: str) -> DataFrame:
+    return read_partitioned(spark, path, MAKE_TOTALS_SCHEMA).select("state", "make", "n_vehicles")
 
 
 def run_analytics(

@@ -35,8 +35,7 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     payload = ["changed_at", "change_id", "op"] + schema.AFTER_IMAGE_COLUMNS
     latest = F.max(F.struct(*payload)).alias("_c")
     return (
-        updates.dropDuplicates(["change_id"])
-        .groupBy(KEY)
+        updates.groupBy(KEY)
         .agg(latest)
         .select(KEY, *[F.col(f"_c.{c}").alias(c) for c in payload])
     )

@@ -1,7 +1,10 @@
-"""Parquet sinks: whole-table overwrite and per-key partitioned overwrite."""
+"""Parquet sinks: whole-table overwrite, per-key partitioned overwrite, and tables kept in versions."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,3 +33,19 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a partitioned table back with its declared schema, so that an empty table (which
     has no data file to infer from) still reads, and partition values keep their types."""
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+
+
+def write_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Write a new version of the table at ``path`` in a folder of its own, then record it as the current one.
+
+    ``write`` gets that folder, which is returned. Whoever still reads an earlier version isn't disturbed, and a
+    run that fails leaves the current one in place."""
+    folder = f"{path}/versions/{uuid.uuid4().hex}"
+    write(folder)
+    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("overwrite").text(f"{path}/current")
+    return folder
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """Folder of the latest complete version of the table at ``path``."""
+    return spark.read.text(f"{path}/current").first()[0]

@@ -12,6 +12,7 @@ PROJECT_TABLES = [
     "registration_files",
     "registration_activity",
     "registration_updates",
+    "registry_listings",
     "quality_rules",
 ]
 

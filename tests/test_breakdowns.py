@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pytest
 
+from fleetlens.plans.geo import location_clusters
 from fleetlens import catalog
 from fleetlens.operators.ranking import heavy_hitters
 from fleetlens.plans import breakdowns as B
@@ -106,3 +107,8 @@ def test_approx_top_models(spark, sf01):
     assert all(m in got for m, c in exact.items() if c >= 0.01 * n)
     assert not any(m in got for m, c in exact.items() if c < 0.005 * n)
     assert all(abs(v - exact[m]) <= 0.005 * n for m, v in got.items())
+
+
+def test_no_positions_give_no_clusters(spark, sf001):
+    registrations = spark.read.parquet(f"{sf001}/registrations.parquet")
+    assert location_clusters(registrations.where("vehicle_location is null")).count() == 0

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from fleetlens import catalog
 from fleetlens.plans.activity import registration_lag_by_county
-from fleetlens.plans.integrity import vin_prefix_models
+from fleetlens.plans.integrity import VIN_REPAIRS_SQL, vin_prefix_models, vin_repairs
+from tests.helpers import assert_same
 
 
 def test_registration_lag(spark):
@@ -22,3 +24,10 @@ def test_models_per_prefix(spark):
     rows = [("V1", "b"), ("V1", "a"), ("V1", "b"), ("V1", None), ("v1", None)]
     got = {tuple(r)[0]: tuple(r)[1:] for r in vin_prefix_models(spark.createDataFrame(rows, "vin string, model string")).collect()}
     assert got == {"V1": (2, ["a", "b"], 4), "v1": (0, [], 1)}
+
+
+def test_vin_repairs(spark, sf001):
+    assert_same(catalog.vin_repairs(spark, sf001), sf001, VIN_REPAIRS_SQL)
+    rows = [("aabcdefgh",), (" AABCDEFGH\t",), ("AAABCDEFGH",), ("AABCDEFGHI",), ("AABCDEFGXI",), ("ZZZZZZZZZ",), (None,)]
+    got = {tuple(r) for r in vin_repairs(spark.createDataFrame(rows, "vin string")).collect()}
+    assert got == {("AABCDEFGH", "AAABCDEFGH", 2, 1), ("AABCDEFGH", "AABCDEFGHI", 2, 1)}
