@@ -15,12 +15,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.staging import restored, set_aside
 from fleetlens.llm.text import utf8
 
 #: Edits allowed, as a share of an item's characters.
 ERROR_SHARE = 0.08
-#: Items shorter than this, after normalisation, can't be told from chance and are ignored.
+#: Items shorter than this, after normalisation, only count where they occur unedited, as whole words.
 MIN_ITEM_BYTES = 24
+#: Items of fewer words can't be told from chance and are ignored.
+MIN_ITEM_WORDS = 3
 #: Benchmark text held by a task at a time; larger benchmarks are searched in several blocks.
 BLOCK_BYTES = 8 << 20
 
@@ -88,6 +91,8 @@ class Searcher:
             for i, at in found:
                 item = self.items[i]
                 start, margin = end + 1 - length - at, 2 * item.budget
+                if not item.budget and (body[start - 1 : start].strip() or body[end + 1 : end + 2].strip()):
+                    continue
                 # The window around an earlier hit this close already held every alignment.
                 if i in tried and abs(start - tried[i]) <= item.budget:
                     continue
@@ -105,11 +110,11 @@ def benchmark_blocks(benchmark: DataFrame, error_share: float = ERROR_SHARE) ->
     rows = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long"), utf8("text"))
     for item_id, text in rows.distinct().toLocalIterator():
         text = normalised(bytes(text))
-        if len(text) >= MIN_ITEM_BYTES:
+        if text.count(" ") + 1 >= MIN_ITEM_WORDS:
             if size + len(text) > BLOCK_BYTES and block:
                 yield block
                 block, size = [], 0
-            block.append(Item(item_id, text, int(len(text) * error_share)))
+            block.append(Item(item_id, text, int(len(text) * error_share) if len(text) >= MIN_ITEM_BYTES else 0))
             size += len(text)
     if block:
         yield block
@@ -147,4 +152,5 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, error_share: float = ERR
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR_SHARE) -> DataFrame:
     """The documents that contain no benchmark item, with their columns."""
-    return with_leaks(docs, benchmark, "_leaks", error_share).where(F.size("_leaks") == 0).drop("_leaks")
+    found = with_leaks(set_aside(docs, "text"), benchmark, "leaks", error_share)
+    return restored(found.where(F.size("leaks") == 0), docs.columns, "text")

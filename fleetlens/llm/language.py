@@ -15,10 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.labelled import held_out
+from fleetlens.llm.staging import stage
 from fleetlens.llm.text import slices, utf8
 
 #: n-grams are hashed into this many dimensions.
@@ -70,7 +71,7 @@ def unit_vectors(texts: list[bytes], idf: np.ndarray) -> np.ndarray:
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Smoothed inverse document frequency of each dimension over all documents."""
+    """Smoothed inverse document frequency of each dimension over all of ``docs``."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(DIMENSIONS + 1, np.int64)
@@ -101,27 +102,38 @@ def _clustered(points: np.ndarray, clusters: int, rounds: int = 12) -> tuple[np.
     return centres, np.array(least)
 
 
-def train(docs: DataFrame, clusters: int = 4, rows: int = ROWS_PER_LANGUAGE) -> LanguageModel:
-    """Frequencies from all documents; centroids from at most ``rows`` documents of each language
-    that have a language, aren't held out and aren't longer than ``TRAINING_BYTES``."""
-    idf = inverse_frequencies(docs)
-    known = docs.where(F.col("lang").isNotNull() & ~held_out() & (F.octet_length("text") <= TRAINING_BYTES))
-    languages = [r[0] for r in known.groupBy("lang").count().orderBy("lang").select("lang").collect()]
-    centroids, names, least = [np.zeros((0, DIMENSIONS))], [], [np.zeros(0)]
-    shared = docs.sparkSession.sparkContext.broadcast(idf)
+def _sample(known: DataFrame, idf: np.ndarray, rows: int) -> DataFrame:
+    """``lang, vector`` of at most ``rows`` documents of each language: those with the smallest id hashes.
+
+    The ids are chosen first, so that only the chosen texts are looked up."""
+    shared = known.sparkSession.sparkContext.broadcast(idf)
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([v.astype(np.float32).tobytes() for _, part in slices(texts.tolist(), most=_TEXTS) for v in unit_vectors(part, shared.value)])
 
-    for language in languages:
-        chosen = known.where(F.col("lang") == language).orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(rows)
-        sample = np.frombuffer(b"".join(r[0] for r in chosen.select(packed(utf8("text"))).collect()), np.float32)
-        points = sample.reshape(-1, DIMENSIONS)
-        centres, reach = _clustered(points[points.any(axis=1)], clusters)
-        centroids.append(centres)
-        least.append(reach)
-        names += [language] * len(centres)
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = known.select("lang", "doc_id").withColumn("at", F.row_number().over(order)).where(F.col("at") <= rows)
+    return stage(known.join(chosen.select("lang", "doc_id").distinct(), ["lang", "doc_id"]).select("lang", "doc_id", packed(utf8("text")).alias("vector")), "languages")
+
+
+def train(docs: DataFrame, clusters: int = 4, rows: int = ROWS_PER_LANGUAGE) -> LanguageModel:
+    """Learn from the documents that have a language and aren't held out: frequencies from all of them,
+    centroids from at most ``rows`` of each language, none longer than ``TRAINING_BYTES``. A language whose texts
+    hold no letters isn't learned."""
+    known = docs.where(F.col("lang").isNotNull() & ~held_out())
+    idf = inverse_frequencies(known)
+    sample = _sample(known.where(F.octet_length("text") <= TRAINING_BYTES), idf, rows)
+    centroids, names, least = [np.zeros((0, DIMENSIONS))], [], [np.zeros(0)]
+    for language in sorted(r[0] for r in sample.select("lang").distinct().collect()):
+        found = sample.where(F.col("lang") == language).orderBy("doc_id").select("vector").toArrow()["vector"]
+        points = np.frombuffer(b"".join(v.as_buffer() for v in found), np.float32).reshape(-1, DIMENSIONS)
+        points = points[points.any(axis=1)]
+        if len(points):
+            centres, reach = _clustered(points, clusters)
+            centroids.append(centres)
+            least.append(reach)
+            names += [language] * len(centres)
     return LanguageModel(idf, np.vstack(centroids), names, np.concatenate(least))
 
 

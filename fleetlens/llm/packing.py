@@ -9,11 +9,16 @@ whose lengths are powers of two.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -27,8 +32,10 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 #: Dimensions of the curve's space and bits of each coordinate.
 AXES, BITS = 4, 12
-#: Token ids of white-space separated pieces are remembered up to this many pieces per task.
-_REMEMBERED = 400_000
+#: A worker remembers the token ids of this many white-space separated pieces, and of as many parts of them.
+_REMEMBERED = 500_000
+#: Latin text without control characters: its pieces are cut and lower-cased here as the tokenizer would.
+_LATIN = re.compile("[!-~\u00a1-\u00ac\u00ae-\u024f]+")
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -36,7 +43,8 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 class TextTokenizer:
     """Token ids of UTF-8 texts, for tokenizers that never join characters across white space.
 
-    White-space separated pieces recur, so each is tokenized once and its ids are kept as bytes.
+    White-space separated pieces recur, so each is tokenized once and its ids are kept as bytes. If the tokenizer
+    ignores case and cuts pieces by a pattern, the parts of new pieces are mostly known as well.
     """
 
     def __init__(self, path: str) -> None:
@@ -46,18 +54,46 @@ class TextTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        layout = json.loads(self.tokenizer.to_str())
+        steps = [step["type"] for step in (layout["normalizer"] or {}).get("normalizers", [])]
+        cutter = next(iter((layout["pre_tokenizer"] or {}).get("pretokenizers", [])), {})
+        cuts = steps == ["NFC", "Replace", "Lowercase"] and cutter.get("type") == "Split" and cutter["invert"] and cutter["behavior"] == "Removed"
+        self.cut = regex.compile(cutter["pattern"]["Regex"]).findall if cuts else None
+        self.marks = [token["content"] for token in layout["added_tokens"]]
+
+    def _encoded(self, texts: list[str]) -> Iterator[bytes]:
+        return (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        whole, cut = [], []
+        for piece in pieces:
+            text = piece.decode("utf-8", "replace")
+            if self.cut and _LATIN.fullmatch(text) and not any(mark in text for mark in self.marks):
+                cut.append((piece, self.cut(text.lower())))
+            else:
+                whole.append((piece, text))
+        if len(self.parts) > _REMEMBERED:
+            self.parts = {}
+        new = list(set().union(*(parts for _, parts in cut)).difference(self.parts))
+        self.parts.update(zip(new, self._encoded(new)))
+        self.known.update((piece, b"".join(map(self.parts.__getitem__, parts))) for piece, parts in cut)
+        self.known.update(zip((piece for piece, _ in whole), self._encoded([text for _, text in whole])))
 
     def ids(self, texts: list[bytes]) -> list[np.ndarray]:
         pieces = [text.split() for text in texts]
-        new = list(set().union(*pieces).difference(self.known))
-        if len(self.known) + len(new) > _REMEMBERED:
+        if len(self.known) > _REMEMBERED:
             self.known = {}
-            new = list(set().union(*pieces))
-        found = self.tokenizer.encode_batch([p.decode("utf-8", "replace") for p in new], add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, found))
+        self._learn(list(set().union(*pieces).difference(self.known)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), "<u4") for p in pieces]
 
 
+@cache
+def text_tokenizer(path: str) -> TextTokenizer:
+    """The worker's own tokenizer for a file: what one task has learned serves the next."""
+    return TextTokenizer(path)
+
+
 def projections(ids: np.ndarray) -> np.ndarray:
     """Pseudo-random coordinates in [-1, 1] of each token id, one column per axis."""
     mixed = ids.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15) + np.arange(1, AXES + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
@@ -94,7 +130,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id, curve_key, ids`` of every document, the ids compressed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = TextTokenizer(tokenizer_path), zstandard.ZstdCompressor(level=1)
+        tokenizer, packer = text_tokenizer(tokenizer_path), zstandard.ZstdCompressor(level=1)
         table = projections(np.arange(1 << 16))
         for batch in batches:
             for at in range(0, batch.num_rows, 256):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
-from fleetlens.llm.staging import ROW, numbered, stage
+from fleetlens.llm.staging import ROW, numbered, restored, set_aside, stage
 from fleetlens.llm.text import utf8
 
 SEED = 42
@@ -76,8 +76,9 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     with an odd one the pairs that fail are compared among each other.
     """
     half = (max_bits + 1) // 2
-    # A fixed number of partitions: each row becomes dozens, so small ones must not be merged first.
-    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    # A fixed number of partitions: each row becomes dozens, so small ones must not be merged first. Without a
+    # column the rows are dealt out anew even if they lie by fingerprint already.
+    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     meeting = (
         spread.select("fingerprint", F.explode(F.array(*map(F.lit, _masks(half)))).alias("mask"))
         .select(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "fingerprint")
@@ -114,8 +115,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) ->
 
     Rows that repeat a doc_id are documents of their own, and so are rows without one, which come last.
     """
-    rows = numbered(docs)
+    rows = numbered(set_aside(docs, "doc_id", "text"))
     groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), words, max_bits).withColumnRenamed("doc_id", ROW)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
     kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(kept.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
+    return restored(rows.join(kept.select(f"first.{ROW}"), ROW, "left_semi"), docs.columns, "doc_id", "text")

@@ -33,3 +33,15 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 def numbered(df: DataFrame) -> DataFrame:
     """``df``, stored with a number of its own for every row in the column ``ROW``."""
     return stage(df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the columns ``used`` as they are and all others in one named ``others``, so that no name of
+    a document's column clashes with those that an operator adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*others or [F.lit(True).alias("none")]).alias("others"))
+
+
+def restored(df: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    """All ``columns`` of documents again, after ``set_aside`` with the same ``used``."""
+    return df.select(*(F.col(c) if c in used else F.col("others").getField(c).alias(c) for c in columns))

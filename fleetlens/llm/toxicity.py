@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.labelled import training_rows
+from fleetlens.llm.staging import restored, set_aside
 from fleetlens.llm.text import slices, tokens, utf8
 
 #: Features are hashed into this many bits.
@@ -115,3 +116,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
             yield pd.Series(score_texts(batch.tolist(), shared.value))
 
     return docs.withColumn(column, score(utf8("text")))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float) -> DataFrame:
+    """The documents that score below ``limit``, with their columns."""
+    scored = with_toxicity(set_aside(docs, "text"), model, "toxicity")
+    return restored(scored.where(F.col("toxicity") < limit), docs.columns, "text")

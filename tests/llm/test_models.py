@@ -91,3 +91,16 @@ def test_without_labels_or_documents(spark):
     assert {r.score for r in quality.with_quality(docs, *quality.train(docs, none), "score").collect()} == {0.5}
     empty = docs.limit(0)
     assert language.with_language(empty, language.train(empty)).count() == 0
+
+
+def test_language_model_ignores_held_out_texts(spark):
+    docs, _ = corpus(spark, 150)
+    changed = docs.withColumn("text", F.when(held_out(), "ganz anders").otherwise(F.col("text")))
+    one, two = language.train(docs), language.train(changed)
+    assert np.array_equal(one.idf, two.idf) and np.allclose(one.centroids, two.centroids) and one.languages == two.languages
+
+
+def test_a_language_without_letters_is_not_learned(spark):
+    docs, _ = corpus(spark, 60)
+    digits = spark.createDataFrame([(i, "12 34", "num", 1.0) for i in range(1000, 1020)], docs.schema)
+    assert set(language.train(docs.union(digits)).languages) == {"de", "en"}
