@@ -9,11 +9,11 @@ Everything here is a column expression.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetlens.llm.text import once
+
 #: Bits of a place. Four places share a long; the two spare bits of each take up carries.
 PLACE_BITS = 14
 #: Hashes of a paragraph or phrase; each gives 64 places.
@@ -30,11 +30,6 @@ def _long(value: int) -> Column:
     return F.lit(value).cast("long")
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used: as an array's only element."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _hashes(text: Column) -> Column:
     """A hash of every paragraph and of every phrase in it. Blank paragraphs and phrases don't count."""
     paragraphs = F.filter(F.split(text, "[\r\n]+"), lambda p: p.rlike(r"(?U)\S"))
@@ -66,9 +61,9 @@ def fingerprint(text: str | Column) -> Column:
         ones = F.concat(*(F.aggregate(h, F.array_repeat(_long(0), 16), added) for h in more))
         # As many ones as counted, and -1 for every other vector: twice the ones less all.
         count = F.size(hashes).cast("long").bitwiseAND(_long(_PLACE)) * _long(_ONES)
-        return _once(count, lambda c: F.transform(ones, lambda n: _less(F.shiftleft(n, 1).bitwiseAND(_long(_KEPT)), c)))
+        return once(count, lambda c: F.transform(ones, lambda n: _less(F.shiftleft(n, 1).bitwiseAND(_long(_KEPT)), c)))
 
-    return _once(_hashes(text), summed)
+    return once(_hashes(text), summed)
 
 
 def _less(a: Column, b: Column) -> Column:
@@ -102,7 +97,7 @@ def likeness(a: Column, b: Column) -> Column:
 
     Equal fingerprints give 1, those of two empty texts included; unrelated texts lie near 0, with an
     error of about one over the root of ``PLACES``."""
-    parts = _once(F.try_divide(_size(minus(a, b)), _size(a) + _size(b)), lambda share: F.greatest(F.lit(0.0), 1 - share))
+    parts = once(F.try_divide(_size(minus(a, b)), _size(a) + _size(b)), lambda share: F.greatest(F.lit(0.0), 1 - share))
     return F.when(a == b, 1.0).otherwise(parts)
 
 

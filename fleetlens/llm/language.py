@@ -49,15 +49,16 @@ class LanguageModel(NamedTuple):
 
 def ngram_counts(texts: list[bytes]) -> np.ndarray:
     """How often each hashed n-gram of two and of three bytes occurs in each text."""
-    data = _LETTERS[np.frombuffer(b"\n".join(texts) + b"\n\n", np.uint8)]
-    length = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    # Between two gaps, no text shares an n-gram with its neighbours.
+    data = _LETTERS[np.frombuffer(b"\n" + b"\n\n".join(texts) + b"\n\n\n", np.uint8)]
+    length = np.fromiter(map(len, texts), np.int64, len(texts)) + 2
     base = np.repeat(np.arange(len(texts)) * DIMENSIONS, length)
     pairs = data[:-1] * np.uint32(256) + data[1:]
     triples = pairs[:-1] * np.uint32(256) + data[2:]
     counts = np.zeros(len(texts) * DIMENSIONS, np.int64)
     for grams in (pairs[: len(base)], triples[: len(base)]):
         hashed = (grams * np.uint32(2654435761)) >> np.uint32(32 - DIMENSIONS.bit_length() + 1)
-        hashed[grams & 0xFFFF == 0x2020] = 0
+        hashed[(grams & 0xFFFF == 0x2020) | (grams >> 8 & 0xFFFF == 0x2020)] = 0
         counts += np.bincount(base[: len(grams)] + hashed, minlength=len(counts))
     counts = counts.reshape(len(texts), DIMENSIONS)
     counts[:, 0] = 0  # gaps

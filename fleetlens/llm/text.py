@@ -7,7 +7,7 @@ however many tokens there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,11 @@ def utf8(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("binary")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used: as an array's only element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def slices(texts: list[bytes], limit: int = SLICE_BYTES, most: int = 1 << 16) -> Iterator[tuple[int, list[bytes]]]:
     """Cut ``texts`` into runs of about ``limit`` bytes and at most ``most`` texts, each with the
     position of its first text."""
