@@ -32,8 +32,9 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 #: Dimensions of the curve's space and bits of each coordinate.
 AXES, BITS = 4, 12
-#: A worker remembers the token ids of this many white-space separated pieces, and of as many parts of them.
-_REMEMBERED = 500_000
+#: A worker remembers the token ids of this many white-space separated pieces, and of this many parts of them,
+#: which cost more to find again.
+_PIECES, _PARTS = 300_000, 1_000_000
 #: Latin text without control characters: its pieces are cut and lower-cased here as the tokenizer would.
 _LATIN = re.compile("[!-~\u00a1-\u00ac\u00ae-\u024f]+")
 
@@ -73,7 +74,7 @@ class TextTokenizer:
                 cut.append((piece, self.cut(text.lower())))
             else:
                 whole.append((piece, text))
-        if len(self.parts) > _REMEMBERED:
+        if len(self.parts) > _PARTS:
             self.parts = {}
         new = list(set().union(*(parts for _, parts in cut)).difference(self.parts))
         self.parts.update(zip(new, self._encoded(new)))
@@ -82,7 +83,7 @@ class TextTokenizer:
 
     def ids(self, texts: list[bytes]) -> list[np.ndarray]:
         pieces = [text.split() for text in texts]
-        if len(self.known) > _REMEMBERED:
+        if len(self.known) > _PIECES:
             self.known = {}
         self._learn(list(set().union(*pieces).difference(self.known)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), "<u4") for p in pieces]
