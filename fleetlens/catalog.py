@@ -519,3 +519,31 @@ def shared_vehicles_by_county_pair(spark: SparkSession, folder: str) -> DataFram
     summaries = new_work_dir(spark, "county_vehicles")
     sharing.add_listings(_listings(spark, folder), summaries)
     return sharing.shared_vehicles(spark, summaries)
+
+
+def vehicles_nearby(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles within five kilometres of every registered location."""
+    from fleetlens.plans import geo
+
+    return geo.vehicles_nearby(tables.registrations(spark, folder))
+
+
+def adoption_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The levels of each county's monthly new registrations, and the months in which they changed."""
+    from fleetlens.plans import forecast
+
+    return forecast.adoption_breaks(_activity(spark, folder))
+
+
+def ownership_duration_by_make(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of new vehicles still with their first owner after one, two and more years, per make."""
+    from fleetlens.plans import timelines
+
+    return timelines.ownership_duration_by_make(_activity(spark, folder))
+
+
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each delivery file's content departs from that of the other files."""
+    from fleetlens.plans import delivery
+
+    return delivery.delivery_drift(csv_ingest(spark, folder))

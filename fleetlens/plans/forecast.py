@@ -1,4 +1,4 @@
-"""Forecasts of each county's monthly new registrations.
+"""Forecasts of each county's monthly new registrations, and the months in which their level changed.
 
 Several simple forecasts compete: last year's month, last year's mean, and that mean with the
 season and the growth of all counties together. The one with the least squared error over the
@@ -7,11 +7,12 @@ latest known year is used. Only the small table of counts per county and month i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import schema
 from fleetlens.functions.activity import utc_month
+from fleetlens.operators.levels import with_levels
 from fleetlens.plans.activity import of_types
 
 RESULT = "county string, month date, kind string, actual long, forecast double"
@@ -24,6 +25,33 @@ METHODS = {
 }
 
 
+def county_months(activity: DataFrame) -> DataFrame:
+    """``county, at, n``: new registrations per county and month, ``at`` being months since the year 0."""
+    month = utc_month(F.col("transaction_time"))
+    new = of_types(activity, schema.ORIGINAL_REGISTRATION).where("county is not null and transaction_time is not null")
+    return new.groupBy("county", (F.year(month) * 12 + F.month(month) - 1).alias("at")).agg(F.count("*").alias("n"))
+
+
+def first_day(at: str) -> Column:
+    """The first day of a month given as months since the year 0."""
+    return F.expr(f"make_date(cast(floor(({at}) / 12) as int), cast(({at}) % 12 + 1 as int), 1)")
+
+
+def adoption_breaks(activity: DataFrame, shortest: int = 6, weight: float = 4.0) -> DataFrame:
+    """The levels that each county's monthly new registrations kept to, from the first month with any in
+    some county to the last. A level lasts ``shortest`` months or more; a higher ``weight`` gives fewer."""
+    counts = county_months(activity)
+    first, last = counts.agg(F.min("at"), F.max("at")).first()
+    if first is None:
+        return activity.sparkSession.createDataFrame([], "county string, first_month date, last_month date, mean_registrations double")
+    series = counts.groupBy("county").agg(F.map_from_entries(F.collect_list(F.struct("at", "n"))).alias("n"))
+    values = F.expr(f"transform(sequence({first}, {last}), at -> cast(coalesce(n[at], 0) as double))")
+    levels = with_levels(series.select("county", values.alias("monthly")), "monthly", last - first + 1, shortest, weight)
+    return levels.select(
+        "county", first_day(f"first + {first}").alias("first_month"), first_day(f"last + {first}").alias("last_month"), F.col("mean").alias("mean_registrations")
+    )
+
+
 def _target(totals: dict[int, int], known: int, ahead: int) -> str:
     """SQL struct of a month to forecast from the months up to ``known``: season and growth come
     from the counts of all counties."""
@@ -37,9 +65,7 @@ def _target(totals: dict[int, int], known: int, ahead: int) -> str:
 def adoption_forecast(activity: DataFrame) -> DataFrame:
     """For each county the latest 12 months (``test``, forecast from the months before them) and the
     next 12 (``future``, ``actual`` null). No new registrations give no rows."""
-    month = utc_month(F.col("transaction_time"))
-    new = of_types(activity, schema.ORIGINAL_REGISTRATION).where("county is not null and transaction_time is not null")
-    counts = new.groupBy("county", (F.year(month) * 12 + F.month(month) - 1).alias("at")).agg(F.count("*").alias("n"))
+    counts = county_months(activity)
     series = counts.groupBy("county").agg(F.map_from_entries(F.collect_list(F.struct("at", "n"))).alias("n"))
     totals = {r["at"]: r["n"] for r in counts.groupBy("at").agg(F.sum("n").alias("n")).collect()}  # a row per month
     if not totals:
@@ -61,7 +87,7 @@ def adoption_forecast(activity: DataFrame) -> DataFrame:
     best = {known: min(METHODS, key=lambda m: errors[known - 12][m]) for known in (latest - 12, latest)}
     return forecasts.where(F.col("known") >= latest - 12).select(
         "county",
-        F.expr("make_date(cast(floor(at / 12) as int), cast(at % 12 + 1 as int), 1)").alias("month"),
+        first_day("at").alias("month"),
         F.when(F.col("known") == latest, "future").otherwise("test").alias("kind"),
         "actual",
         F.when(F.col("known") == latest, F.col(best[latest])).otherwise(F.col(best[latest - 12])).alias("forecast"),

@@ -3,11 +3,11 @@ whether its odometer was ever turned back."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens import schema
-from fleetlens.functions.activity import utc_date
+from fleetlens.functions.activity import MICROS_PER_DAY, utc_date
 from fleetlens.operators.intervals import daily_counts
 from fleetlens.operators.sequences import BEFORE, FROM, UP_TO, with_latest, with_next, with_running
 from fleetlens.plans.activity import _ACTIVITIES, _utc, dedup, of_types
@@ -77,6 +77,29 @@ def odometer_rollbacks(activity: DataFrame) -> DataFrame:
     return total.where("n_wrong > 0")
 
 
+def ownership_duration_by_make(activity: DataFrame) -> DataFrame:
+    """Share of new vehicles still with their first owner after each full year, per make.
+
+    Vehicles not yet sold count for as long as they were followed (the Kaplan-Meier estimate)."""
+    new = of_types(activity, schema.ORIGINAL_REGISTRATION).groupBy("dol_vehicle_id").agg(F.min(F.struct("transaction_time", "activity_id", "make")).alias("new"))
+    starts = new.select("dol_vehicle_id", F.col("new.transaction_time").alias("start"), "new.make")
+    transfers = of_types(activity, schema.TRANSFER_OF_TITLE).select("dol_vehicle_id", "transaction_time")
+    sold = transfers.join(starts, "dol_vehicle_id").where("transaction_time > start").groupBy("dol_vehicle_id").agg(F.min("transaction_time").alias("sold"))
+    latest = activity.agg(F.max(F.unix_micros("transaction_time"))).first()[0]
+    held = F.coalesce(F.unix_micros("sold"), F.lit(latest).cast("long")) - F.unix_micros("start")
+    days = F.floor(held / MICROS_PER_DAY).alias("days")
+    by_days = starts.join(sold, "dol_vehicle_id", "left").groupBy("make", days).agg(F.count("*").alias("n"), F.count("sold").alias("n_sold"))
+    longer = Window.partitionBy("make").orderBy(F.desc("days"))
+    known = by_days.select(
+        "make", "days", "n", (1 - F.col("n_sold") / F.sum("n").over(longer)).alias("kept"), F.floor(F.max("days").over(Window.partitionBy("make")) / 365).cast("int").alias("years")
+    ).where("years > 0")
+    end = 365 * F.col("year")
+    return known.select("*", F.explode(F.sequence(F.lit(1), "years")).alias("year")).groupBy("make", "year").agg(
+        F.sum(F.when(F.col("days") >= end, F.col("n"))).alias("n_followed"),
+        F.coalesce(F.product(F.when(F.col("days") <= end, F.col("kept"))), F.lit(1.0)).alias("share_kept"),
+    )
+
+
 # DuckDB statements of the same results over the source tables.
 
 SALE_COUNTIES_SQL = f"""
@@ -96,3 +119,19 @@ latest AS (SELECT day, r.dol_vehicle_id, arg_max(struct_pack(c := r.county), str
            FROM days JOIN r ON r.d <= day AND r.d > day - 400 GROUP BY ALL)
 SELECT county, day, CAST(count(*) AS BIGINT) AS n_vehicles FROM latest GROUP BY ALL
 """
+
+OWNERSHIP_DURATION_BY_MAKE_SQL = f"""
+WITH a AS ({_ACTIVITIES}),
+new AS (SELECT DISTINCT ON (dol_vehicle_id) dol_vehicle_id, make, transaction_time AS t FROM a
+        WHERE txn_type = 'Original Registration' ORDER BY dol_vehicle_id, transaction_time, activity_id),
+v AS (SELECT new.make, min(a.transaction_time) AS sold,
+             (epoch_us(coalesce(min(a.transaction_time), (SELECT max(transaction_time) FROM a))) - epoch_us(new.t)) // 86400000000 AS days
+      FROM new LEFT JOIN a ON a.dol_vehicle_id = new.dol_vehicle_id AND a.txn_type = 'Transfer of Title' AND a.transaction_time > new.t
+      GROUP BY new.dol_vehicle_id, new.make, new.t),
+d AS (SELECT make, days, 1 - count(sold) / sum(count(*)) OVER (PARTITION BY make ORDER BY days DESC) AS kept FROM v GROUP BY make, days),
+y AS (SELECT make, unnest(generate_series(1, max(days) // 365)) AS year FROM v GROUP BY make)
+SELECT y.make, CAST(y.year AS INT) AS year,
+       (SELECT count(*) FROM v WHERE v.make IS NOT DISTINCT FROM y.make AND v.days >= 365 * y.year) AS n_followed,
+       (SELECT coalesce(product(kept), 1) FROM d WHERE d.make IS NOT DISTINCT FROM y.make AND d.days <= 365 * y.year) AS share_kept
+FROM y
+"""
