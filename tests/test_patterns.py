@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,7 @@ from fleetlens import catalog
 from fleetlens.operators import proximity
 from fleetlens.operators.levels import with_levels
 from fleetlens.plans import delivery, forecast, geo, timelines
+from fleetlens.session import shared_dir
 from tests.helpers import assert_same
 
 
@@ -39,6 +41,17 @@ def test_sums_within_a_distance(spark, monkeypatch, crowd):
     assert got == {a: sum(n for b, n in places.items() if kilometres(a, b) <= 5) for a in places}
 
 
+def test_sums_within_a_distance_store_no_pairs(spark):
+    def stored() -> int:
+        return sum(f.stat().st_size for f in Path(shared_dir(spark).removeprefix("file:")).rglob("*") if f.is_file())
+
+    rng = random.Random(5)
+    df = spark.createDataFrame([(rng.uniform(0, 0.1), rng.uniform(0, 0.1), 1) for _ in range(2000)], "longitude double, latitude double, n long")
+    before = stored()
+    assert proximity.sums_within(df, "n", 5.0, "near").count() == 2000
+    assert stored() == before
+
+
 def all_splits(length: int, shortest: int):
     yield [0]
     for start in range(shortest, length - shortest + 1):
