@@ -67,6 +67,17 @@ def test_daily_counts_count_late_apart(spark):
     assert [(r.activity_date.isoformat(), r.n_activities) for r in emitted] == [("2021-03-01", 3)]
 
 
+def test_daily_counts_store_one_file_a_month(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    source, out, cp = (os.path.join(work, x) for x in ("source", "out", "cp"))
+    days = [datetime(2021, 3, 1) + timedelta(days=i) for i in range(60)]
+    _land(_activities(spark, [_activity_rows(i, 1, day, day)[0] for i, day in enumerate(days)]), source, "a=1")
+    S.start_daily_counts(S.read_stream(spark, source + "/*"), out, cp).awaitTermination()
+    assert S.daily_counts(spark, out).count() == len(days)
+    months = [[f for f in files if f.endswith(".parquet")] for folder, _, files in os.walk(os.path.join(out, "updates")) if "activity_month=" in folder]
+    assert [len(files) for files in months] == [1, 1]
+
+
 def test_registry_merge_rejects_stale_changes(spark):
     # Made-up registry rows and changes for the test.
     work = tempfile.mkdtemp(prefix="stream-test-")
